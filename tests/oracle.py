@@ -31,6 +31,8 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
@@ -56,7 +58,8 @@ def spark_rows(sdf) -> pd.DataFrame:
 
 def assert_same_rows(sdf, con, sql: str, max_show: int = 5) -> None:
     got = spark_rows(sdf)
-    want = con.sql(sql).df()
+    rel = con.sql(sql)
+    want = pd.DataFrame(rel.fetchall(), columns=rel.columns)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got), rows_of(want)
     if g != w:

@@ -1,0 +1,24 @@
+"""Joins against a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side, in rows, that is shipped to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
+
+    The small side is counted first (it is an aggregate, cheap to compute).
+    Within ``max_rows`` it is broadcast, so ``big`` is never shuffled; beyond
+    that the join falls back to Spark's shuffle join and adaptive planning.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

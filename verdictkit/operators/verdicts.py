@@ -180,9 +180,9 @@ def newest_verdicts(fields: DataFrame) -> DataFrame:
     so a content item with a third of all records is reduced map-side.
     Records without a content id are ignored.
     """
-    newest = F.max(F.struct(*[
-        F.col(c) for c in CURRENT_VERDICT_COLUMNS if c != "content_id"
-    ])).alias("v")
+    order = ("kafka_timestamp", "partition", "offset")
+    rest = [c for c in CURRENT_VERDICT_COLUMNS if c not in order and c != "content_id"]
+    newest = F.max(F.struct(*order, *rest)).alias("v")
     return (
         fields.where(F.col("content_id").isNotNull())
         .select(*CURRENT_VERDICT_COLUMNS)

@@ -93,3 +93,38 @@ events AS (
          kafka_timestamp, value
   FROM raw
 )"""
+
+
+def _duck_typed(value: str, field: str, sql_type: str, json_types: tuple[str, ...]) -> str:
+    kinds = ", ".join(f"'{t}'" for t in json_types)
+    path = f"'$.\"{field}\"'"
+    return (
+        f"CASE WHEN {duck_is_object(value)} THEN "
+        f"(CASE WHEN json_type({value}, {path}) IN ({kinds}) "
+        f"THEN TRY_CAST(json_extract_string({value}, {path}) AS {sql_type}) END) END"
+    )
+
+
+# DuckDB: the verdict log decoded and parsed into typed verdict fields, as
+# views ``vraw`` and ``vfields``.
+VERDICT_FIELDS_CTE = f"""
+vraw AS (
+  SELECT partition, "offset", NULLIF({duck_decode('key')}, '') AS key,
+         {duck_decode('value')} AS value, timezone('UTC', "timestamp") AS kafka_timestamp
+  FROM verdict_log
+),
+vfields AS (
+  SELECT partition, "offset", kafka_timestamp,
+         {duck_field('value', 'event_id')} AS event_id,
+         {duck_field('value', 'created_at')} AS created_at,
+         {duck_field('value', 'content_id')} AS content_id,
+         {duck_field('value', 'text')} AS text,
+         {_duck_typed('value', 'prediction', 'INTEGER', ('BIGINT', 'UBIGINT'))} AS prediction,
+         {_duck_typed('value', 'decision', 'INTEGER', ('BIGINT', 'UBIGINT'))} AS decision,
+         {_duck_typed('value', 'prob_toxic', 'DOUBLE', ('BIGINT', 'UBIGINT', 'DOUBLE'))} AS prob_toxic,
+         {duck_field('value', 'model_version')} AS model_version,
+         {duck_instant(duck_field('value', 'processed_at'))} AS processed_ts,
+         {_duck_typed('value', 'latency_ms', 'BIGINT', ('BIGINT', 'UBIGINT'))} AS latency_ms,
+         key, value
+  FROM vraw
+)"""
