@@ -11,13 +11,21 @@ row per partition, are combined in order.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The slice summariser runs in Python workers; shipping this module's code by
+# value lets it run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -10,6 +10,7 @@ how the jobs are exercised without a broker.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,18 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_source_path(path: str) -> str:
+    """A path the file stream source accepts for a folder or a single file.
+
+    The file source watches folders; a single local Parquet file is named by a
+    glob that matches only that file.
+    """
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
+    return path
+
+
 def read_log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -33,7 +46,7 @@ def read_log_stream(
     reader: DataStreamReader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(path))
 
 
 def kafka_source_options(
