@@ -20,6 +20,7 @@ CASES = [
     (ho.threshold_decision, ho.THRESHOLD_DECISION_SQL),
     (ho.decision_metrics, ho.DECISION_METRICS_SQL),
     (ho.threshold_sweep, ho.THRESHOLD_SWEEP_SQL),
+    (ho.model_calibration, ho.MODEL_CALIBRATION_SQL),
 ]
 
 

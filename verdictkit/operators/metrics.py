@@ -162,3 +162,35 @@ def threshold_sweep(
         ])).alias("s"),
     ).select(group, "s.threshold", "s.tp", "s.fp", "s.fn")
     return long.withColumn("precision", precision_col()).withColumn("recall", recall_col())
+
+
+def calibration_table(
+    scored: DataFrame, bins: int = 10, group: str = "model", score: str = "prob_toxic",
+    label: str = "label",
+) -> DataFrame:
+    """Reliability table: per group and equal-width probability bin, the row
+    count, mean probability and observed share of positive labels.
+
+    Bin ``b`` holds scores in ``[b/bins, (b+1)/bins)``; a score of exactly 1.0
+    falls in the top bin and rows without a score are left out.  One grouped
+    aggregation on (group, bin), combined map-side, so a dominant candidate
+    never lands whole in one task.
+    """
+    s = F.col(score).cast("double")
+    b = F.least(F.floor(s * F.lit(bins)).cast("int"), F.lit(bins - 1))
+    return (
+        scored.where(s.isNotNull())
+        .groupBy(F.col(group), b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(s).alias("mean_prob"),
+            F.avg(F.when(F.col(label).cast("int") == 1, 1.0).otherwise(0.0)).alias("toxic_share"),
+        )
+        .select(
+            group, "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+            "n", "mean_prob", "toxic_share",
+            (F.col("mean_prob") - F.col("toxic_share")).alias("gap"),
+        )
+    )

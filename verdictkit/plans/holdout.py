@@ -190,3 +190,23 @@ SELECT model, CAST(threshold AS DOUBLE) AS threshold, tp, fp, fn,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
 FROM c
 """
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability of each candidate's probabilities in ten equal-width bins:
+    mean probability against the observed toxic share, to judge whether a fixed
+    decision threshold on the probability means what it says."""
+    return mt.calibration_table(_scores(spark, data_dir))
+
+
+MODEL_CALIBRATION_SQL = """
+WITH b AS (
+  SELECT model, least(CAST(floor(CAST(prob_toxic AS DOUBLE) * 10) AS INTEGER), 9) AS bin,
+         CAST(prob_toxic AS DOUBLE) AS p,
+         CASE WHEN CAST(label AS INTEGER) = 1 THEN 1.0 ELSE 0.0 END AS y
+  FROM holdout_scores WHERE prob_toxic IS NOT NULL
+)
+SELECT model, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high,
+       count(*) AS n, avg(p) AS mean_prob, avg(y) AS toxic_share, avg(p) - avg(y) AS gap
+FROM b GROUP BY model, bin
+"""
