@@ -23,6 +23,7 @@ CASES = [
     (vl.score_drift_by_day, vl.SCORE_DRIFT_BY_DAY_SQL),
     (vl.latency_summary, vl.LATENCY_SUMMARY_SQL),
     (vl.partition_end_offsets, vl.PARTITION_END_OFFSETS_SQL),
+    (vl.content_verdict_history, vl.CONTENT_VERDICT_HISTORY_SQL),
 ]
 
 
@@ -64,3 +65,45 @@ def test_feed_size_is_checked(spark, sf001):
     for bad in (0, 501):
         with pytest.raises(ValueError):
             vl.latest_results_feed(spark, sf001, n=bad)
+
+
+def test_history_splits_hot_item_across_slices(spark):
+    """A content item holding most rows is cut into many slices; flips across
+    slice boundaries still count once.  The rows are made up for the test."""
+    import datetime as dt
+    import random
+
+    from verdictkit.operators.history import verdict_history
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        cid = "hot" if i % 5 else f"c{i % 3}"
+        dec = rnd.choice([0, 1, None])
+        pred = rnd.choice([0, 1, None])
+        rows.append((cid, "gbt", base + dt.timedelta(seconds=i // 2), i % 3, i, pred, dec))
+    rows.append((None, "gbt", base, 0, 999, 1, 1))
+    rows.append(("hot", None, base, 0, 1000, 1, None))
+    schema = ("content_id string, model_version string, kafka_timestamp timestamp, "
+              "partition int, offset long, prediction int, decision int")
+    got = {(r["content_id"], r["model_version"]): r for r in
+           verdict_history(spark.createDataFrame(rows, schema), partitions=16).collect()}
+
+    expect = {}
+    for cid, mv, ts, part, off, pred, dec in sorted(
+            rows, key=lambda r: (r[2], r[3], r[4])):
+        v = dec if dec is not None else pred
+        if cid is None or v is None:
+            continue
+        e = expect.setdefault((cid, mv), {"n": 0, "flag": 0, "chg": 0, "first": v, "last": None})
+        if e["last"] is not None and e["last"] != v:
+            e["chg"] += 1
+        e["n"] += 1
+        e["flag"] += v == 1
+        e["last"] = v
+    assert got.keys() == expect.keys()
+    for k, e in expect.items():
+        r = got[k]
+        assert (r["verdicts"], r["flagged"], r["decision_changes"]) == (e["n"], e["flag"], e["chg"])
+        assert (r["first_decision"], r["last_decision"]) == (e["first"], e["last"])

@@ -14,6 +14,7 @@ from verdictkit.config import FEED_DEFAULT_N
 from verdictkit.functions import instant
 from verdictkit.operators import events as ev
 from verdictkit.operators import feed as fd
+from verdictkit.operators import history as hs
 from verdictkit.operators import monitoring as mon
 from verdictkit.operators import verdicts as vd
 from verdictkit.plans.common import (
@@ -189,6 +190,38 @@ GROUP BY ALL
 """
 
 
+def content_verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content item and scorer version: verdicts, flagged verdicts and how
+    often the decision flipped between consecutive verdicts in log order."""
+    return hs.verdict_history(_fields(spark, data_dir))
+
+
+CONTENT_VERDICT_HISTORY_SQL = f"""
+WITH {VERDICT_FIELDS_CTE},
+r AS (
+  SELECT content_id, model_version, kafka_timestamp AS ts,
+         CAST(coalesce(decision, prediction) AS INTEGER) AS v, partition, "offset"
+  FROM vfields
+  WHERE content_id IS NOT NULL AND kafka_timestamp IS NOT NULL
+    AND coalesce(decision, prediction) IS NOT NULL
+),
+l AS (
+  SELECT *,
+         lag(v) OVER w AS prev_v,
+         first_value(v) OVER w AS first_v,
+         last_value(v) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_v
+  FROM r
+  WINDOW w AS (PARTITION BY content_id, model_version ORDER BY ts, partition, "offset", v)
+)
+SELECT content_id, model_version, count(*) AS verdicts,
+       count(*) FILTER (WHERE v = 1) AS flagged,
+       count(*) FILTER (WHERE prev_v IS NOT NULL AND prev_v <> v) AS decision_changes,
+       any_value(first_v) AS first_decision, any_value(last_v) AS last_decision,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM l GROUP BY content_id, model_version
+"""
+
+
 def verdict_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly verdicts, flags and decisions per scorer version."""
     return mon.verdict_counts_by_hour(_fields(spark, data_dir))
