@@ -24,6 +24,7 @@ CASES = [
     (vl.latency_summary, vl.LATENCY_SUMMARY_SQL),
     (vl.partition_end_offsets, vl.PARTITION_END_OFFSETS_SQL),
     (vl.content_verdict_history, vl.CONTENT_VERDICT_HISTORY_SQL),
+    (vl.keyword_precision_by_day, vl.KEYWORD_PRECISION_BY_DAY_SQL),
 ]
 
 

@@ -135,6 +135,41 @@ def score_drift_by_day(fields: DataFrame, model_version: str = TUNED_MODEL_VERSI
     )
 
 
+def keyword_precision_by_day(
+    fields: DataFrame, model_version: str = TUNED_MODEL_VERSION,
+) -> DataFrame:
+    """Daily precision of the keyword rule measured against the model.
+
+    Over the model's verdicts with text and a decision, per UTC processing
+    day: verdicts, texts the rule flags, flagged texts the model also decides
+    toxic, texts the model decides toxic that the rule misses, and
+    ``rule_precision`` = agreed / rule-flagged (0.0 when the rule flags
+    nothing).  A falling precision means the keyword list has drifted from
+    what the model sees as toxic.
+    """
+    scored = fields.where(
+        (F.col("model_version") == F.lit(model_version))
+        & F.col("text").isNotNull() & F.col("decision").isNotNull()
+        & F.col("processed_ts").isNotNull()
+    )
+    rule = keyword_rule("text") == 1
+    decided = F.col("decision") == 1
+    return (
+        scored.groupBy(utc_day("processed_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("verdicts"),
+            F.count_if(rule).alias("rule_flagged"),
+            F.count_if(rule & decided).alias("agreed"),
+            F.count_if(~rule & decided).alias("rule_missed"),
+        )
+        .withColumn(
+            "rule_precision",
+            F.coalesce(F.try_divide(F.col("agreed").cast("double"), F.col("rule_flagged")),
+                       F.lit(0.0)),
+        )
+    )
+
+
 def latency_summary(fields: DataFrame) -> DataFrame:
     """Exact latency statistics per scorer version (null version is a group).
 

@@ -252,6 +252,30 @@ GROUP BY ALL
 """
 
 
+def keyword_precision_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of rule-flagged texts that the model also decides toxic."""
+    return mon.keyword_precision_by_day(_fields(spark, data_dir))
+
+
+KEYWORD_PRECISION_BY_DAY_SQL = f"""
+WITH {VERDICT_FIELDS_CTE},
+s AS (
+  SELECT CAST(processed_ts AS DATE) AS day, {duck_rule('text')} AS r, decision
+  FROM vfields
+  WHERE model_version = 'gbt_tuned_v1' AND text IS NOT NULL AND decision IS NOT NULL
+    AND processed_ts IS NOT NULL
+),
+c AS (
+  SELECT day, count(*) AS verdicts, count(*) FILTER (WHERE r = 1) AS rule_flagged,
+         count(*) FILTER (WHERE r = 1 AND decision = 1) AS agreed,
+         count(*) FILTER (WHERE r = 0 AND decision = 1) AS rule_missed
+  FROM s GROUP BY day
+)
+SELECT *, CASE WHEN rule_flagged > 0 THEN agreed / rule_flagged ELSE 0.0 END AS rule_precision
+FROM c
+"""
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency statistics per scorer version."""
     return mon.latency_summary(_fields(spark, data_dir))
