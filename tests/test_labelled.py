@@ -25,6 +25,7 @@ CASES = [
     (ld.train_test_split, ld.TRAIN_TEST_SPLIT_SQL),
     (ld.validation_split, ld.VALIDATION_SPLIT_SQL),
     (ld.rule_confusion_on_labels, ld.RULE_CONFUSION_ON_LABELS_SQL),
+    (ld.keyword_label_quality, ld.KEYWORD_LABEL_QUALITY_SQL),
     (ld.tokenize, ld.TOKENIZE_SQL),
     (ld.remove_stop_words, ld.REMOVE_STOP_WORDS_SQL),
     (ld.vocabulary, ld.VOCABULARY_SQL),
@@ -91,3 +92,28 @@ def test_split_salts_differ(spark, sf001):
     assert splits == {"train", "test"}
     assert sampled.count() < ex.count()
     assert ld.split_examples(spark, sf001).where(F.col("split") == "train").count() > 0
+
+
+def test_keyword_label_quality_hand_cases(spark):
+    # Made-up comments: two keywords in one text, a keyword inside a longer
+    # word, a clean text, a null text, and a keyword no comment uses.
+    from verdictkit.operators import monitoring as mon
+
+    rows = [
+        ("a", "You IDIOT, click here", 1.0),
+        ("b", "idiotic but fine", 0.0),
+        ("c", "stupid", 1.0),
+        ("d", "nothing to see", 1.0),
+        ("e", None, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "id string, comment_text string, label double")
+    out = {r["keyword"]: r.asDict() for r in mon.keyword_label_quality(
+        df, keywords=("idiot", "click here", "stupid", "free money")).collect()}
+    assert out["idiot"] == {"keyword": "idiot", "comments": 2, "toxic": 1, "precision": 0.5,
+                            "recall": 1 / 3, "sole_comments": 1, "sole_toxic": 0}
+    assert out["click here"]["sole_comments"] == 0 and out["click here"]["toxic"] == 1
+    assert out["stupid"] == {"keyword": "stupid", "comments": 1, "toxic": 1, "precision": 1.0,
+                             "recall": 1 / 3, "sole_comments": 1, "sole_toxic": 1}
+    assert out["free money"] == {"keyword": "free money", "comments": 0, "toxic": 0,
+                                 "precision": 0.0, "recall": 0.0, "sole_comments": 0,
+                                 "sole_toxic": 0}

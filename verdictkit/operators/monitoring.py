@@ -40,6 +40,57 @@ def keyword_hits(events: DataFrame, keywords: Iterable[str] = RULE_KEYWORDS) ->
     )
 
 
+def keyword_label_quality(
+    examples: DataFrame, keywords: Iterable[str] = RULE_KEYWORDS,
+    text: str = "comment_text", label: str = "label",
+) -> DataFrame:
+    """How well each rule keyword separates toxic from clean labelled comments.
+
+    Per keyword: ``comments`` whose lower-cased text contains it, ``toxic``
+    among them, ``precision`` (toxic / comments) and ``recall`` (toxic / all
+    toxic comments), both 0.0 on a zero denominator.  ``sole_comments`` and
+    ``sole_toxic`` count the comments no other keyword matches: the flags
+    that removing this keyword from the rule would take away.
+
+    One aggregate with four conditional counts per keyword, reduced
+    map-side, then unpivoted to one row per keyword; null text matches none.
+    """
+    kws = list(keywords)
+    lowered = F.lower(F.col(text))
+    hits = [F.coalesce(lowered.contains(k.lower()), F.lit(False)) for k in kws]
+    matched = None
+    for h in hits:
+        one = F.when(h, F.lit(1)).otherwise(F.lit(0))
+        matched = one if matched is None else matched + one
+    sole = (matched == F.lit(1)) if matched is not None else F.lit(False)
+    toxic = F.coalesce(F.col(label) == F.lit(1), F.lit(False))
+    aggs = []
+    for i, h in enumerate(hits):
+        aggs += [
+            F.count_if(h).alias(f"c{i}"), F.count_if(h & toxic).alias(f"t{i}"),
+            F.count_if(h & sole).alias(f"s{i}"), F.count_if(h & sole & toxic).alias(f"st{i}"),
+        ]
+    totals = examples.agg(F.count_if(toxic).alias("toxic_total"), *aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(
+            F.lit(k).alias("keyword"), F.col(f"c{i}").alias("comments"),
+            F.col(f"t{i}").alias("toxic"), F.col(f"s{i}").alias("sole_comments"),
+            F.col(f"st{i}").alias("sole_toxic"),
+        )
+        for i, k in enumerate(kws)
+    ])).alias("kw")
+
+    def rate(num: str, den: str):
+        return F.coalesce(F.try_divide(F.col(num), F.col(den)), F.lit(0.0)).cast("double")
+
+    return totals.select("toxic_total", stacked).select(
+        "kw.keyword", "kw.comments", "kw.toxic",
+        rate("kw.toxic", "kw.comments").alias("precision"),
+        rate("kw.toxic", "toxic_total").alias("recall"),
+        "kw.sole_comments", "kw.sole_toxic",
+    )
+
+
 def flagged_content_top(verdicts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` content items with the most flagged events, ranked from 1.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictkit.config import FLAG_COLUMNS
+from verdictkit.config import FLAG_COLUMNS, RULE_KEYWORDS
 from verdictkit.functions import keyword_rule
 from verdictkit.functions.stopwords import ENGLISH_STOP_WORDS
 from verdictkit.operators import features as ft
 from verdictkit.operators import labels as lb
 from verdictkit.operators import metrics as mt
+from verdictkit.operators import monitoring as mon
 from verdictkit.plans.common import duck_rule, load
 from verdictkit.session import work_dir
 from verdictkit.sources import csv as csvio
@@ -188,6 +189,44 @@ FROM split WHERE split = 'train'
 """
 
 
+def keyword_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule keyword: precision, recall and sole hits on the labelled comments."""
+    return mon.keyword_label_quality(examples(spark, data_dir))
+
+
+def _duck_hit(k: str) -> str:
+    return f"CASE WHEN contains(lower(comment_text), '{k}') THEN 1 ELSE 0 END"
+
+
+KEYWORD_LABEL_QUALITY_SQL = f"""
+WITH {CLEAN_CTE},
+kw(pos, keyword) AS (VALUES {', '.join(f"({i}, '{k}')" for i, k in enumerate(RULE_KEYWORDS))}),
+marked AS (
+  SELECT id, comment_text, label, {' + '.join(_duck_hit(k) for k in RULE_KEYWORDS)} AS n_hits
+  FROM labelled
+),
+hits AS (
+  SELECT kw.pos, m.label, m.n_hits
+  FROM marked m JOIN kw ON contains(lower(m.comment_text), kw.keyword)
+),
+tot AS (SELECT count(*) FILTER (WHERE label = 1) AS toxic_total FROM labelled),
+per AS (
+  SELECT kw.pos, kw.keyword,
+         count(h.pos) AS comments,
+         count(h.pos) FILTER (WHERE h.label = 1) AS toxic,
+         count(h.pos) FILTER (WHERE h.n_hits = 1) AS sole_comments,
+         count(h.pos) FILTER (WHERE h.n_hits = 1 AND h.label = 1) AS sole_toxic
+  FROM kw LEFT JOIN hits h ON h.pos = kw.pos
+  GROUP BY kw.pos, kw.keyword
+)
+SELECT keyword, comments, toxic,
+       CASE WHEN comments > 0 THEN toxic / comments ELSE 0.0 END AS precision,
+       CASE WHEN toxic_total > 0 THEN toxic / toxic_total ELSE 0.0 END AS recall,
+       sole_comments, sole_toxic
+FROM per, tot
+"""
+
+
 def rule_confusion_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword rule evaluated as a classifier against the binary labels."""
     scored = examples(spark, data_dir).select(
