@@ -25,6 +25,7 @@ CASES = [
     (vl.partition_end_offsets, vl.PARTITION_END_OFFSETS_SQL),
     (vl.content_verdict_history, vl.CONTENT_VERDICT_HISTORY_SQL),
     (vl.keyword_precision_by_day, vl.KEYWORD_PRECISION_BY_DAY_SQL),
+    (vl.unscored_events, vl.UNSCORED_EVENTS_SQL),
 ]
 
 
@@ -108,3 +109,27 @@ def test_history_splits_hot_item_across_slices(spark):
         r = got[k]
         assert (r["verdicts"], r["flagged"], r["decision_changes"]) == (e["n"], e["flag"], e["chg"])
         assert (r["first_decision"], r["last_decision"]) == (e["first"], e["last"])
+
+
+def test_unscored_events_hand_cases(spark):
+    # Made-up events and verdicts: a repeated delivery, an event with no
+    # text, an event scored twice by one scorer, and a verdict for an event
+    # that is not in the log.
+    from verdictkit.operators import monitoring as mon
+
+    t = F.lit("2026-05-10 00:00:00").cast("timestamp")
+    events = spark.createDataFrame(
+        [("e1", 0, 1, "c1", "hi"), ("e1", 0, 0, "c1", "hi"), ("e2", 1, 0, "c2", "yo"),
+         ("e3", 1, 1, "c3", None), ("e4", 2, 0, "c4", "")],
+        "event_id string, partition int, offset long, content_id string, text string",
+    ).select("event_id", t.alias("kafka_timestamp"), "partition", "offset",
+             F.lit(None).cast("string").alias("created_at"), "content_id", "text")
+    verdicts = spark.createDataFrame(
+        [("e1", "rules_v0"), ("e1", "rules_v0"), ("e2", "gbt_tuned_v1"), ("e9", "rules_v0"),
+         (None, "rules_v0"), ("e4", None)],
+        "event_id string, model_version string",
+    )
+    got = {(r["scorer"], r["event_id"], r["partition"], r["offset"])
+           for r in mon.unscored_events(events, verdicts).collect()}
+    assert got == {("gbt_tuned_v1", "e1", 0, 0), ("rules_v0", "e2", 1, 0),
+                   ("rules_v0", "e4", 2, 0), ("gbt_tuned_v1", "e4", 2, 0)}

@@ -13,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdictkit.config import RULE_KEYWORDS, TUNED_MODEL_VERSION
+from verdictkit.config import RULE_KEYWORDS, RULE_MODEL_VERSION, TUNED_MODEL_VERSION
 from verdictkit.functions import keyword_rule, utc_day, utc_hour
+from verdictkit.operators.events import first_deliveries
 from verdictkit.operators.quantiles import lower_median
 
 
@@ -91,6 +92,34 @@ def keyword_label_quality(
     )
 
 
+def unscored_events(
+    events: DataFrame, verdicts: DataFrame,
+    scorers: Iterable[str] = (RULE_MODEL_VERSION, TUNED_MODEL_VERSION),
+) -> DataFrame:
+    """Valid events that a scorer version has no verdict for, one row each.
+
+    ``events`` are parsed raw events and ``verdicts`` the typed verdict
+    fields.  Every valid event id is reduced to its first delivery, paired
+    with each expected scorer version, and anti-joined with the distinct
+    (event_id, model_version) pairs of the verdict log.  Both sides are
+    unique on the join key after their aggregations, which Spark computes
+    partially before the shuffle, so an event delivered or scored many times
+    cannot skew the join.
+    """
+    first = first_deliveries(events)
+    expected = first.select(
+        F.explode(F.array(*[F.lit(v) for v in scorers])).alias("scorer"), *first.columns,
+    )
+    scored = (
+        verdicts.where(F.col("event_id").isNotNull() & F.col("model_version").isNotNull())
+        .select("event_id", F.col("model_version").alias("scorer"))
+        .distinct()
+    )
+    return expected.join(scored, ["event_id", "scorer"], "left_anti").select(
+        "scorer", "event_id", "partition", "offset", "kafka_timestamp", "created_at", "content_id",
+    )
+
+
 def flagged_content_top(verdicts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` content items with the most flagged events, ranked from 1.
 

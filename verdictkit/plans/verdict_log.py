@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdictkit.config import FEED_DEFAULT_N
+from verdictkit.config import FEED_DEFAULT_N, RULE_MODEL_VERSION, TUNED_MODEL_VERSION
 from verdictkit.functions import instant
 from verdictkit.operators import events as ev
 from verdictkit.operators import feed as fd
@@ -276,6 +276,31 @@ FROM c
 """
 
 
+def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid raw events without a verdict from each scorer version."""
+    return mon.unscored_events(
+        ev.parse_events(load(spark, data_dir, "raw_log")), _fields(spark, data_dir),
+    )
+
+
+UNSCORED_EVENTS_SQL = f"""
+WITH {RAW_EVENTS_CTE}, {VERDICT_FIELDS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_timestamp, partition, "offset") AS rn
+  FROM events WHERE event_id IS NOT NULL AND text IS NOT NULL
+),
+first AS (SELECT * FROM ranked WHERE rn = 1),
+scorers(scorer) AS (VALUES ('{RULE_MODEL_VERSION}'), ('{TUNED_MODEL_VERSION}')),
+scored AS (
+  SELECT DISTINCT event_id, model_version AS scorer FROM vfields
+  WHERE event_id IS NOT NULL AND model_version IS NOT NULL
+)
+SELECT v.scorer, f.event_id, f.partition, f."offset", f.kafka_timestamp, f.created_at, f.content_id
+FROM first f CROSS JOIN scorers v
+WHERE NOT EXISTS (SELECT 1 FROM scored s WHERE s.event_id = f.event_id AND s.scorer = v.scorer)
+"""
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency statistics per scorer version."""
     return mon.latency_summary(_fields(spark, data_dir))
