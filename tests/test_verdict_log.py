@@ -63,6 +63,28 @@ def test_percentiles_within_rank_error(spark, sf001):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
+def test_hourly_percentiles_within_rank_error(spark, sf001):
+    from verdictkit.functions import utc_hour
+
+    fields = vl.verdict_fields(spark, sf001).where(
+        F.col("latency_ms").isNotNull() & F.col("processed_ts").isNotNull())
+    approx = {(r["model_version"], r["hour"]): r for r in vl.latency_by_hour(spark, sf001).collect()}
+    groups = fields.groupBy("model_version", utc_hour("processed_ts").alias("hour")).agg(
+        F.sort_array(F.collect_list("latency_ms")).alias("v"))
+    exact = groups.collect()
+    assert len(exact) == len(approx)
+    for g in exact:
+        values, n = g["v"], len(g["v"])
+        r = approx[(g["model_version"], g["hour"])]
+        assert r["verdicts"] == n and r["max_ms"] == values[-1]
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            got = r[col]
+            assert got in values
+            lo = sum(1 for x in values if x < got)
+            hi = sum(1 for x in values if x <= got)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
 def test_feed_size_is_checked(spark, sf001):
     for bad in (0, 501):
         with pytest.raises(ValueError):

@@ -282,12 +282,29 @@ def latency_percentiles_approx(fields: DataFrame, accuracy: int = 10_000) -> Dat
     latency that occurs in the group.
     """
     rows = fields.where(F.col("latency_ms").isNotNull())
-    q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return rows.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("verdicts"), q.alias("q"),
-    ).select(
-        "model_version", "verdicts",
-        F.col("q")[0].cast("bigint").alias("p50"),
-        F.col("q")[1].cast("bigint").alias("p95"),
-        F.col("q")[2].cast("bigint").alias("p99"),
-    )
+        F.count(F.lit(1)).alias("verdicts"), _latency_sketch(accuracy),
+    ).select("model_version", "verdicts", *_sketch_percentiles())
+
+
+def latency_by_hour(fields: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p95, p99 and exact maximum latency per scorer version
+    and UTC hour of processing, to find the hours where scoring fell behind.
+
+    Verdicts without a latency or a processing time are left out.  Each
+    (version, hour) group is a mergeable sketch built partially before the
+    shuffle, so a busy hour costs no more memory than a quiet one.
+    """
+    rows = fields.where(F.col("latency_ms").isNotNull() & F.col("processed_ts").isNotNull())
+    return rows.groupBy("model_version", utc_hour("processed_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("verdicts"), _latency_sketch(accuracy),
+        F.max("latency_ms").alias("max_ms"),
+    ).select("model_version", "hour", "verdicts", *_sketch_percentiles(), "max_ms")
+
+
+def _latency_sketch(accuracy: int):
+    return F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("q")
+
+
+def _sketch_percentiles() -> list:
+    return [F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p95", "p99"))]

@@ -320,6 +320,11 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.latency_percentiles_approx(_fields(spark, data_dir))
 
 
+def latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate latency percentiles and maximum per scorer version and hour."""
+    return mon.latency_by_hour(_fields(spark, data_dir))
+
+
 def partition_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition of both logs: records, offsets and time range."""
     return mon.partition_end_offsets(
