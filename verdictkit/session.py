@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs of this session."""
+    """The shared folder for checkpoints and job outputs of this session.
+
+    The folder is set once per application: Spark makes a new subfolder each
+    time the setting is written, so later calls only read it.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
@@ -41,6 +46,17 @@ def _as_local_path(root: str) -> str:
     return root[len("file:"):] if root.startswith("file:") else root
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as a Parquet table in the shared folder and read it back.
+
+    The rows are computed once and survive the loss of an executor, and later
+    plans read only the columns they need.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame into the reliable checkpoint folder.
 
