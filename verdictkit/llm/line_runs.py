@@ -81,16 +81,15 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # Halve the step: do both places go on with the same interval of that length?
     for level in range(len(levels) - 2, -1, -1):
         ranks = levels[level].select(*_PLACE, "rank")
-        longer = runs.where(F.col("level") > level)
         own = ranks.toDF("doc", "mark", "end", "own")
         source = ranks.toDF("from_doc", "from_mark", "from_end", "source")
-        longer = (
-            longer.withColumn("end", F.col("pos") + F.col("length")).join(own, ["doc", "mark", "end"], "left")
+        runs = (
+            runs.withColumn("end", F.col("pos") + F.col("length")).join(own, ["doc", "mark", "end"], "left")
             .withColumns({"from_doc": F.col("first.doc"), "from_mark": F.col("first.mark"), "from_end": F.col("first.pos") + F.col("length")})
             .join(source, ["from_doc", "from_mark", "from_end"], "left")
-            .withColumn("length", F.col("length") + F.when(F.col("own") == F.col("source"), 2**level).otherwise(0))
+            .withColumn("length", F.col("length") + F.when((F.col("level") > level) & (F.col("own") == F.col("source")), 2**level).otherwise(0))
+            .select(*_PLACE, "first", "level", "length")
         )
-        runs = runs.where(F.col("level") <= level).unionByName(longer.select(runs.columns))
     # A run inside an earlier one of its document tells nothing more.
     reach = F.max(F.col("pos") + F.col("length")).over(Window.partitionBy("doc", "mark").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("reach", reach).where(F.col("reach").isNull() | (F.col("pos") + F.col("length") > F.col("reach")))
