@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdictkit.llm.wordhash import count_chars, mix, shingles, utf8_rows, word_hashes
+from verdictkit.llm.wordhash import count_chars, mix, shingles, utf8_rows, whole_texts, word_hashes
 
 BINS = 512
 BITS = 4
@@ -97,7 +97,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.string())], [id_col, "fingerprint"])
 
     schema = T.StructType([docs.schema[id_col], T.StructField("fingerprint", T.StringType())])
-    return docs.select(id_col, text_col).mapInArrow(rows, schema)
+    return whole_texts(docs).select(id_col, text_col).mapInArrow(rows, schema)
 
 
 def edited_bytes(body: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -184,5 +184,5 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    found = with_successors(docs, id_col, text_col).mapInArrow(compared, schema)
+    found = with_successors(whole_texts(docs), id_col, text_col).mapInArrow(compared, schema)
     return found.withColumn(id_col, F.when(F.col(id_col) != -(2**63), F.col(id_col)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdictkit.llm.wordhash import utf8_rows
+from verdictkit.llm.wordhash import utf8_rows, whole_texts
 
 PROFILE = 400  # n-grams in a profile
 UNKNOWN = "und"
@@ -137,6 +137,6 @@ def identify_languages(
     input columns are ignored.
     """
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
-    profiles = learn_profiles(docs.where(~held_out), text_col, lang_col)
+    profiles = learn_profiles(whole_texts(docs).where(~held_out), text_col, lang_col)
     found = predict_language(profiles, F.col(text_col))
     return docs.select(F.col(id_col), held_out.alias("held_out"), found.alias("p")).select(id_col, "held_out", "p.*")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictkit.llm.tokens import token_ids
+from verdictkit.llm.wordhash import whole_texts
 from verdictkit.session import saved_table
 
 WINDOW = 2048
@@ -163,5 +164,5 @@ def pack_documents(
     Null and empty texts are just the end id.  Repeated rows are packed as
     often as they occur; other input columns are ignored.
     """
-    tokens = docs.select(F.col(id_col), token_ids(F.col(text_col), tokenizer_path, end_id).alias("ids"))
+    tokens = whole_texts(docs).select(F.col(id_col), token_ids(F.col(text_col), tokenizer_path, end_id).alias("ids"))
     return pack_tokens(saved_table(tokens, "token-ids"), id_col, window)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdictkit.llm.wordhash import BLANK, count_chars, shingles, span_hashes, utf8_rows, word_hashes, word_spans
+from verdictkit.llm.wordhash import BLANK, count_chars, shingles, span_hashes, utf8_rows, whole_texts, word_spans
 from verdictkit.session import saved_table
 
 WINDOW = 8  # words of a repeated passage
@@ -157,7 +157,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     each give a row; other input columns are ignored.
     """
     measured = saved_table(
-        docs.select(F.col(id_col), _measured(F.col(text_col)).alias("m")).select(id_col, "m.*"), "quality-votes"
+        whole_texts(docs).select(F.col(id_col), _measured(F.col(text_col)).alias("m")).select(id_col, "m.*"), "quality-votes"
     )
     failed = base_failed(measured)
     # One row for each vote pattern, so the broadcast side cannot grow with the data.
@@ -173,7 +173,7 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The texts are measured twice, once to fit and once to filter, which is
     cheaper than storing them in between.
     """
-    measured = docs.select(F.struct("*").alias("row"), _measured.asNondeterministic()(F.col(text_col)).alias("m"))
+    measured = whole_texts(docs).select(F.struct("*").alias("row"), _measured.asNondeterministic()(F.col(text_col)).alias("m"))
     votes = measured.select("m.votes")
     fitted = F.broadcast(_posteriors(votes, F.col("votes")).where("quality >= 0.5"))
     kept = measured.where(~base_failed(F.col("m"))).join(fitted, F.col("m.votes") == F.col("pattern"), "left_semi")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,12 @@ from pyspark.sql import types as T
 
 from verdictkit.llm.wordhash import utf8_rows
 
-_CACHED = 1_000_000  # words a worker remembers
+_CACHED = 1_500_000  # words a worker remembers
 _loaded: dict[str, WordTokenizer] = {}
 
 
-class WordTokenizer:
-    """Encodes texts word by word; ids are little-endian unsigned 32-bit bytes.
+class WordTokenizer(dict):
+    """Ids of words, encoded when first asked for; ids are little-endian 32-bit bytes.
 
     For ``tokenizers`` files of the byte-level BPE kind that lower-case text,
     drop white space and keep runs of letters apart from other characters.  For
@@ -26,41 +28,42 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
+        super().__init__()
         self._whole = Tokenizer.from_file(path)
-        self._model = self._whole.model
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        # The same model without a cache of its own, which would only take time here.
+        self._pieces = models.BPE(model["vocab"], merges, cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
         self._letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._seen: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
 
     def _encode(self, word: bytes) -> bytes:
         """The ids of one word; a trailing stop or comma after a letter is a word of its own."""
         text = word.decode("utf-8", "replace")
         if text[-1] in ".," and text[-2:-1].isalpha():
-            return self._known(word[:-1]) + self._known(word[-1:])
-        lowered = text.lower() if text.isascii() else "".join(map(str.lower, text))
-        if lowered.isalpha() and (lowered.isascii() or unicodedata.is_normalized("NFC", text) and len(lowered) == len(text)):
-            piece = lowered if lowered.isascii() else self._letters.pre_tokenize_str(lowered)[0][0]
-            ids = [token.id for token in self._model.tokenize(piece)]
+            return self[word[:-1]] + self[word[-1:]]
+        if text.isascii() and text.isalpha():
+            if not text.islower():
+                return self[word.lower()]
+            piece = text
         else:
-            ids = self._whole.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _known(self, word: bytes) -> bytes:
-        ids = self._seen.get(word)
-        if ids is None:
-            ids = self._seen[word] = self._encode(word)
-        return ids
+            lowered = "".join(map(str.lower, text))
+            if not (lowered.isalpha() and len(lowered) == len(text) and unicodedata.is_normalized("NFC", text)):
+                return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
+            piece = self._letters.pre_tokenize_str(lowered)[0][0]
+        return array("I", [token.id for token in self._pieces.tokenize(piece)]).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text."""
-        words = text.split()
-        if len(self._seen) > _CACHED:
-            self._seen.clear()
-        for word in set(words):
-            if word not in self._seen:
-                self._known(word)
-        return b"".join(map(self._seen.__getitem__, words))
+        if len(self) > _CACHED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def tokenizer(path: str) -> WordTokenizer:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -24,6 +25,16 @@ _STEPS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.u
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """The same documents, with Arrow batches of at most 1,000 rows for their session.
+
+    Texts are handed to Python workers whole, and the usual 10,000 long ones
+    are more than a worker should hold at once.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
     """The bytes of each row of a string column; a null row gives no bytes."""
     data = column.fill_null("").cast(pa.large_binary())
