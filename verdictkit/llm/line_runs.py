@@ -11,6 +11,8 @@ so the maximal runs that a document shares with an earlier place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +98,11 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return runs.select(*_PLACE, "length", "first")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value many times but works it out once for each row."""
+    return F.transform(F.array(value), use)[0]
+
+
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Documents without the line runs of ``min_words`` words or more that occurred before.
 
@@ -112,13 +119,19 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ))).alias("runs")
     )
     keyed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), *_key(id_col, text_col))
-    joined = keyed.join(runs, ["doc", "mark"], "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split("text", "\n", -1)))
-    long_enough = lambda run: F.regexp_count(
-        F.array_join(F.slice("lines", run["start"] + 1, run["length"]), "\n"), F.lit(_WORD)
-    ) >= min_words
-    joined = joined.withColumn("gone", F.filter("runs", long_enough))
-    gone = lambda _, at: ~F.exists("gone", lambda run: (run["start"] <= at) & (at < run["start"] + run["length"]))
-    text = F.when(F.size("gone") > 0, F.array_join(F.filter("lines", gone), "\n")).otherwise(F.col("text"))
+    joined = keyed.join(runs, ["doc", "mark"], "left")
+
+    def cut(lines: Column) -> Column:
+        """The runs that are long enough, and the text without them."""
+        words = lambda run: F.regexp_count(F.array_join(F.slice(lines, run["start"] + 1, run["length"]), "\n"), F.lit(_WORD))
+        inside = lambda at, run: (run["start"] <= at) & (at < run["start"] + run["length"])
+        left = lambda gone: F.filter(lines, lambda _, at: ~F.exists(gone, lambda run: inside(at, run)))
+        return _once(F.filter("runs", lambda run: words(run) >= min_words), lambda gone: F.struct(
+            gone.alias("gone"), F.when(F.size(gone) > 0, F.array_join(left(gone), "\n")).alias("text")
+        ))
+
+    joined = joined.withColumn("cut", F.when(F.col("runs").isNotNull(), _once(F.split("text", "\n", -1), cut)))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text_col, "removed_runs")]
-    found = joined.select(*others, text.alias(text_col), F.coalesce("gone", F.array().cast(joined.schema["gone"].dataType)).alias("removed_runs"))
+    nothing = F.array().cast(joined.schema["runs"].dataType)
+    found = joined.select(*others, F.coalesce("cut.text", "text").alias(text_col), F.coalesce("cut.gone", nothing).alias("removed_runs"))
     return found.select(*[c for c in docs.columns if c != "removed_runs"], "removed_runs")
