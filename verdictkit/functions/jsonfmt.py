@@ -61,6 +61,21 @@ def encode_json(fields: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 
 
+def is_json(text: Column) -> Column:
+    """True when a text is exactly one standard JSON value, of any kind.
+
+    The text is read as the first of two elements of an array, so text after
+    the value, a second value or a cut-off one makes the count wrong.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON_OPTIONS)
+    return F.coalesce(F.size(parts) == 2, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when a text is exactly one JSON object; repeated keys are allowed."""
+    return is_json(text) & text.rlike(r"^[ \t\r\n]*\{")
+
+
 def parse_json_object_fields(value: Column | str, schema: StructType) -> Column:
     """Parse JSON text into a struct of ``schema``'s fields.
 
@@ -69,4 +84,4 @@ def parse_json_object_fields(value: Column | str, schema: StructType) -> Column:
     not fit its type is null while the other fields are kept.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, schema, STRICT_JSON_OPTIONS)
+    return F.from_json(F.when(is_json_object(v), v).otherwise("[]"), schema, STRICT_JSON_OPTIONS)

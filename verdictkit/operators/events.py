@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdictkit.functions.jsonfmt import is_json_object
 from verdictkit.functions import (
     EVENT_SCHEMA, decode_key, decode_utf8, parse_iso_instant, parse_json_object_fields,
 )
@@ -66,11 +67,6 @@ def created_at_parsed(events: DataFrame) -> DataFrame:
     )
 
 
-def _is_json_object(value: Column) -> Column:
-    # Standard JSON only (no single quotes, no NaN); true when it is an object.
-    return F.startswith(F.schema_of_variant(F.try_parse_json(value)), F.lit("OBJECT"))
-
-
 def quarantine_reasons(log: DataFrame) -> DataFrame:
     """Each record with the first failing validation reason, or null if usable.
 
@@ -80,7 +76,7 @@ def quarantine_reasons(log: DataFrame) -> DataFrame:
     decoded = decode_records(log)
     parsed = decoded.select(
         "partition", "offset", "key", "kafka_timestamp", F.col("value").alias("raw"),
-        _is_json_object(F.col("value")).alias("_is_object"),
+        is_json_object(F.col("value")).alias("_is_object"),
         F.inline(F.array(parse_json_object_fields("value", EVENT_SCHEMA))),
     )
     reason = (

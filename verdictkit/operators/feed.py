@@ -17,6 +17,7 @@ from verdictkit.config import FEED_DEFAULT_N, FEED_MAX_N, VERDICT_TOPIC
 from verdictkit.functions import (
     decode_key, decode_utf8, html_escape, parse_json_object_fields,
 )
+from verdictkit.functions.jsonfmt import is_json
 from verdictkit.operators.joins import join_small
 
 FEED_COLUMNS = (
@@ -38,7 +39,7 @@ def check_feed_size(n: int) -> int:
 
 
 def _tolerant_payload(text: Column) -> list[Column]:
-    valid = F.try_parse_json(text).isNotNull()
+    valid = is_json(text)
     return [
         F.when(valid, text).alias("value"),
         F.when(~valid | text.isNull(), text).alias("raw"),

@@ -43,7 +43,8 @@ def read_log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A log stored as Parquet files, read as a stream from its earliest file."""
-    reader: DataStreamReader = spark.readStream.schema(LOG_SCHEMA)
+    # By default files a week older than the newest one would be passed over.
+    reader: DataStreamReader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", "3650d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(path))

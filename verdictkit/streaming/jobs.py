@@ -15,6 +15,8 @@ Kafka connector on the classpath the same transformations run on
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from verdictkit.functions import keyword_rule, utc_hour
 from verdictkit.operators import events as ev
 from verdictkit.operators import verdicts as vd
 from verdictkit.operators.models import score
-from verdictkit.sources.logs import LOG_SCHEMA, read_log_stream, stream_source_path
+from verdictkit.sources.logs import read_log_stream
 
 
 def rule_verdict_records(log_stream: DataFrame) -> DataFrame:
@@ -72,35 +74,26 @@ def start_rule_scoring(
     return _start(rule_verdict_records(stream), sink, checkpoint, available_now, "rule_scoring")
 
 
-def remember_end_positions(spark: SparkSession, source: str, positions: str) -> DataFrame:
-    """The end of a file log at first start, kept across restarts.
+def _start_from_latest(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, started: str, available_now: bool,
+    name: str, records: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Start a job that leaves out what its log holds at the first start.
 
-    For a log of files the end position is the newest modification time among
-    the files present: later records arrive in newer files.  It is written
-    once; later starts read the saved value, so a restart neither skips nor
-    repeats records.  An empty or missing log saves no position, and then
-    every record counts as new.  (A Kafka source expresses the same with
-    ``startingOffsets=latest``, which also applies only on the first start.)
+    The first start runs the job once over the backlog with every record
+    filtered out, so the job's own checkpoint knows which files are old; then
+    it leaves a mark in the folder ``started``.  Files delivered later count as
+    new whatever their modification time.  (A Kafka source expresses the same
+    with ``startingOffsets=latest``.)
     """
+    stream = read_log_stream(spark, source)
     try:
-        return spark.read.parquet(positions)
+        spark.read.schema("at timestamp").parquet(started)
     except AnalysisException:
-        pass
-    try:
-        snapshot = spark.read.schema(LOG_SCHEMA).parquet(stream_source_path(source))
-        end = snapshot.agg(F.max("_metadata.file_modification_time").alias("end_mtime")).first()[0]
-    except AnalysisException:
-        end = None
-    spark.createDataFrame([(end,)], "end_mtime timestamp").write.mode("errorifexists").parquet(positions)
-    return spark.read.parquet(positions)
-
-
-def records_after(log_stream: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records of files written after the remembered end of the log."""
-    end = positions.first()["end_mtime"]
-    if end is None:
-        return log_stream
-    return log_stream.where(F.col("_metadata.file_modification_time") > F.lit(end))
+        nothing = records(stream.where(F.col("offset") < F.lit(-(2**62))))
+        _start(nothing, sink, checkpoint, True, name).awaitTermination()
+        spark.sql("SELECT current_timestamp() AS at").write.parquet(started)
+    return _start(records(stream), sink, checkpoint, available_now, name)
 
 
 def start_from_latest_rule_scoring(
@@ -111,14 +104,15 @@ def start_from_latest_rule_scoring(
 
     Rows are ``partition, offset, event_id, content_id, text, prediction``.
     """
-    ends = remember_end_positions(spark, source, positions)
-    stream = records_after(read_log_stream(spark, source), ends)
-    valid = ev.valid_events(ev.parse_events(stream))
-    rows = valid.select(
-        "partition", "offset", "event_id", "content_id", "text",
-        keyword_rule("text").alias("prediction"),
-    )
-    return _start(rows, sink, checkpoint, available_now, "from_latest_scoring")
+
+    def rows(stream: DataFrame) -> DataFrame:
+        return ev.valid_events(ev.parse_events(stream)).select(
+            "partition", "offset", "event_id", "content_id", "text",
+            keyword_rule("text").alias("prediction"),
+        )
+
+    return _start_from_latest(
+        spark, source, sink, checkpoint, positions, available_now, "from_latest_scoring", rows)
 
 
 def start_model_scoring(
@@ -127,9 +121,9 @@ def start_model_scoring(
 ) -> StreamingQuery:
     """Score new valid events with the saved classifier, loaded once at start."""
     model = PipelineModel.load(model_path)
-    ends = remember_end_positions(spark, source, positions)
-    stream = records_after(read_log_stream(spark, source), ends)
-    return _start(model_verdict_records(stream, model), sink, checkpoint, available_now, "model_scoring")
+    return _start_from_latest(
+        spark, source, sink, checkpoint, positions, available_now, "model_scoring",
+        lambda stream: model_verdict_records(stream, model))
 
 
 def read_verdict_sink(spark: SparkSession, sink: str) -> DataFrame:
