@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_connection
+from verdictkit.operators import feed as fd
 from verdictkit.plans import verdict_log as vl
+from verdictkit.sources import logs
 
 CASES = [
     (vl.verdict_fields, vl.VERDICT_FIELDS_SQL),
@@ -155,3 +157,14 @@ def test_unscored_events_hand_cases(spark):
            for r in mon.unscored_events(events, verdicts).collect()}
     assert got == {("gbt_tuned_v1", "e1", 0, 0), ("rules_v0", "e2", 1, 0),
                    ("rules_v0", "e4", 2, 0), ("gbt_tuned_v1", "e4", 2, 0)}
+
+
+def test_tail_filter_reaches_the_scan(spark, sf001):
+    plan = vl.partition_tail(spark, sf001, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(offset," in plan.split("PushedFilters:")[1].split("]")[0]
+
+
+def test_tail_offsets_and_unknown_topic(spark, scratch_dir):
+    assert logs.tail_offsets("results", {1: 3, 0: 99}, 20) == '{"results": {"0": 80, "1": 0}}'
+    missing = logs.read_log(spark, os.path.join(scratch_dir, "no-such-topic"))
+    assert missing.isEmpty() and fd.latest_results(missing).isEmpty()

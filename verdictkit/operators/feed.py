@@ -3,8 +3,8 @@
 The feed tails every log partition by offset, keeps the newest ``n`` of the
 tail by record time and parses payloads tolerantly: a value that is not JSON
 is kept as raw text with a parse-error flag instead of failing the page.
-Only the per-partition end offsets (one row per topic partition) are ever
-joined back; payloads are parsed after the top-n, on at most ``n`` rows.
+The end offsets (one per topic partition) are read first, so that only the
+tail's payloads are; these are parsed after the top-n, on at most ``n`` rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from verdictkit.functions import (
     decode_key, decode_utf8, html_escape, parse_json_object_fields,
 )
 from verdictkit.functions.jsonfmt import is_json
-from verdictkit.operators.joins import join_small
 
 FEED_COLUMNS = (
     "partition", "offset", "key", "kafka_timestamp", "value", "raw", "parse_error",
@@ -67,13 +66,13 @@ def partition_tail(log: DataFrame, n: int = FEED_DEFAULT_N) -> DataFrame:
     """Records whose offset is above their partition's maximum offset minus ``n``.
 
     Offsets need not be dense, so a partition can give fewer than ``n`` rows.
-    The per-partition maxima are a partial aggregate joined back through a
-    size-checked broadcast, so payloads are never shuffled.
+    The end offset of every topic partition is read from two columns; the tail
+    is then a filter with literal offsets, so Parquet skips older row groups.
     """
     check_feed_size(n)
-    ends = log.groupBy("partition").agg(F.max("offset").alias("_max_offset"))
-    tail = join_small(log, ends, "partition")
-    return tail.where(F.col("offset") > F.col("_max_offset") - F.lit(n)).drop("_max_offset")
+    ends = log.where("partition is not null and `offset` is not null").groupBy("partition").agg(F.max("offset"))
+    tails = [f"(partition = {p} and `offset` > {last - n})" for p, last in ends.collect()]
+    return log.where(" or ".join(tails) or "false")
 
 
 def latest_results(log: DataFrame, n: int = FEED_DEFAULT_N) -> DataFrame:

@@ -10,9 +10,11 @@ how the jobs are exercised without a broker.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -23,8 +25,13 @@ LOG_SCHEMA = (
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A snapshot of a log stored as Parquet records."""
-    return spark.read.parquet(path)
+    """A snapshot of a log stored as Parquet records; a topic without a folder has none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def stream_source_path(path: str) -> str:
@@ -78,13 +85,19 @@ def read_kafka_stream(
     return spark.readStream.format("kafka").options(**opts).load()
 
 
+def tail_offsets(topic: str, last_offsets: Mapping[int, int], n: int) -> str:
+    """Starting offsets, in Kafka's JSON form, of the last ``n`` offsets of each partition."""
+    starts = {str(p): max(0, last - n + 1) for p, last in sorted(last_offsets.items())}
+    return json.dumps({topic: starts})
+
+
 def read_kafka_snapshot(
     spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
 ) -> DataFrame:
     """A bounded read of every partition up to the current end; commits nothing.
 
-    Per-partition ``starting_offsets`` (Kafka's JSON form) limit the read to a
-    tail instead of scanning the whole topic.
+    Per-partition ``starting_offsets`` (see :func:`tail_offsets`) limit the read
+    to a tail instead of scanning the whole topic.
     """
     opts = kafka_source_options(servers, topic, starting_offsets)
     opts["endingOffsets"] = "latest"
