@@ -1,11 +1,10 @@
 """Text features: tokens, stop-word removal, vocabulary, term counts and TF-IDF.
 
-The term statistics are computed as DataFrame aggregations: each row's tokens
-are exploded, counted per (row, term) with map-side partial aggregation
-(all tokens of a row are in one task), and then per term.  The vocabulary is
-the top ``size`` terms by total count, taken with a distributed top-k, so
-term ranks, and hence vector indices, do not depend on partitioning.  Only
-the vocabulary, bounded by ``size``, is ever broadcast or collected.
+The term statistics are one aggregation by term with map-side partial
+aggregation: a row gives one entry for each occurrence of a term and one for
+each distinct term.  The vocabulary is the top ``size`` terms by total count,
+ranked among the terms that reach the count at the cut-off, so term ranks, and
+hence vector indices, do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictkit.functions import word_tokens
+from verdictkit.session import saved_table
 
 TOKEN_PATTERN = r"\W+"
 
@@ -39,20 +39,41 @@ def filtered_terms(examples: DataFrame, text: str = "comment_text") -> DataFrame
     return remove_stop_words(tokenize(examples, text))
 
 
-def _per_document_counts(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(document, term) occurrence counts; a document is one row."""
-    # The row id is assigned before the explode, so it names the document.
-    with_uid = docs.select(
-        F.monotonically_increasing_id().alias("_doc"), *carry, "filtered",
-    ).select("_doc", *carry, F.explode("filtered").alias("term"))
-    return with_uid.groupBy("_doc", *carry, "term").agg(F.count(F.lit(1)).alias("occurrences"))
+def _term_entries(docs: DataFrame, *carry: str) -> DataFrame:
+    """``term, docs, uses``: an entry per occurrence (0, 1) and one per distinct term of a row (1, 0)."""
+    def entries(terms, docs: int, uses: int):
+        return F.transform(terms, lambda t: F.struct(
+            t.alias("term"), F.lit(docs).alias("docs"), F.lit(uses).alias("uses"),
+        ))
+
+    return docs.select(*carry, F.inline(F.concat(
+        entries("filtered", 0, 1), entries(F.array_distinct("filtered"), 1, 0),
+    )))
 
 
 def term_document_stats(docs: DataFrame) -> DataFrame:
     """Per term: documents containing it (``doc_freq``) and its ``total_count``."""
-    return _per_document_counts(docs).groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("occurrences").alias("total_count"),
+    return _term_entries(docs).groupBy("term").agg(
+        F.sum("docs").alias("doc_freq"), F.sum("uses").alias("total_count"),
+    )
+
+
+def _cut_off(stats: DataFrame, size: int) -> int:
+    """A total count that at least ``size`` terms reach, close to the count of the last of them.
+
+    Counts are tallied in steps of about one percent, a few thousand at most
+    whatever the corpus, so the tally can be read by the driver.
+    """
+    step = F.floor(F.log("total_count") * 100)
+    tally = stats.groupBy(step.alias("step")).agg(
+        F.count(F.lit(1)).alias("terms"), F.min("total_count").alias("least"),
     )
+    reached = 0
+    for row in sorted(tally.collect(), key=lambda r: -r["step"]):
+        reached += row["terms"]
+        if reached >= size:
+            return row["least"]
+    return 0
 
 
 def vocabulary(docs: DataFrame, min_docs: int = 5, size: int = 100_000) -> DataFrame:
@@ -60,9 +81,10 @@ def vocabulary(docs: DataFrame, min_docs: int = 5, size: int = 100_000) -> DataF
 
     Ranked by total count descending, then term ascending by code point.  The
     top-k is bounded by ``size``, so numbering it in one window is bounded too.
+    The documents are read once: the statistics are kept as a table.
     """
-    stats = term_document_stats(docs).where(F.col("doc_freq") >= F.lit(min_docs))
-    top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
+    stats = saved_table(term_document_stats(docs).where(F.col("doc_freq") >= F.lit(min_docs)), "term-stats")
+    top = stats.where(F.col("total_count") >= _cut_off(stats, size)).orderBy(F.desc("total_count"), F.asc("term")).limit(size)
     w = Window.orderBy(F.desc("total_count"), F.asc("term"))
     return top.select(
         "term", F.row_number().over(w).alias("rank"), "doc_freq", "total_count",
@@ -70,12 +92,9 @@ def vocabulary(docs: DataFrame, min_docs: int = 5, size: int = 100_000) -> DataF
 
 
 def term_counts(docs: DataFrame, vocab: DataFrame, key: str = "id") -> DataFrame:
-    """Occurrences of each vocabulary term per key, summed over rows sharing the key.
-
-    The vocabulary is bounded by its size parameter and is broadcast.
-    """
+    """Occurrences of each vocabulary term per key, summed over rows sharing the key."""
     exploded = docs.select(key, F.explode("filtered").alias("term"))
-    in_vocab = exploded.join(F.broadcast(vocab.select("term")), "term", "left_semi")
+    in_vocab = exploded.join(vocab.select("term"), "term", "left_semi")
     return in_vocab.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -89,18 +108,17 @@ def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
 
 def tfidf(counts: DataFrame, idf: DataFrame, key: str = "id") -> DataFrame:
     """``count * idf`` per (key, term), without length normalisation."""
-    return counts.join(F.broadcast(idf.select("term", "idf")), "term").select(
+    return counts.join(idf.select("term", "idf"), "term").select(
         key, "term", (F.col("count") * F.col("idf")).alias("weight"),
     )
 
 
 def corpus_term_stats(docs: DataFrame) -> DataFrame:
     """Per term: documents, toxic documents among them, and total occurrences."""
-    per_doc = _per_document_counts(docs, carry=("label",))
-    return per_doc.groupBy("term").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.count_if(F.col("label") == 1.0).alias("toxic_documents"),
-        F.sum("occurrences").alias("total_count"),
+    return _term_entries(docs, "label").groupBy("term").agg(
+        F.sum("docs").alias("documents"),
+        F.count_if((F.col("label") == 1.0) & (F.col("docs") == 1)).alias("toxic_documents"),
+        F.sum("uses").alias("total_count"),
     )
 
 
