@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_connection
 from verdictkit.operators import metrics as mt
@@ -70,3 +71,19 @@ def test_leaderboard_tie_keeps_candidate_order(spark):
     )
     board = [(r["rank"], r["model"]) for r in mt.leaderboard(ev).orderBy("rank").collect()]
     assert board == [(1, "logistic"), (2, "gbt"), (3, "random_forest")]
+
+
+def test_binned_auc_of_clustered_scores(spark):
+    # Made-up scores, all within a thousandth of 0 or of 0.9.
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, "low").otherwise("high").alias("model"),
+        (F.rand(3) < 0.3).cast("double").alias("label"), F.rand(4).alias("noise"), "id",
+    )
+    base = F.when(F.col("model") == "low", 0.0).otherwise(0.9)
+    scored = rows.select("model", "label", (base + (F.col("noise") + 0.5 * F.col("label")) / 2000).alias("prob_toxic"))
+    scored = scored.unionByName(spark.createDataFrame([("one_class", 0.0, 0.5)], scored.schema))
+    exact = {r["model"]: r["auc"] for r in mt.roc_auc(scored).collect()}
+    binned = {r["model"]: r["auc"] for r in mt.roc_auc_binned(scored).collect()}
+    assert exact["one_class"] is None and binned["one_class"] is None
+    for model in ("low", "high"):
+        assert 0.6 < exact[model] and abs(binned[model] - exact[model]) <= 0.01 * exact[model]

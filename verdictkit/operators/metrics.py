@@ -73,15 +73,25 @@ def roc_auc_binned(
     scored: DataFrame, group: str = "model", score: str = "prob_toxic", label: str = "label",
     bins: int = 1000,
 ) -> DataFrame:
-    """ROC AUC over scores grouped into ``bins`` equal-width bins of [0, 1].
+    """ROC AUC over scores grouped into ``bins`` bins of about as many rows each.
 
     Scores in one bin count as tied, so pairs inside a bin get half credit.
-    The exact computation then runs on at most ``bins`` values per group.
+    The borders are approximate quantiles of the group's own scores, so the
+    error does not depend on where scores cluster.  The exact computation then
+    runs on at most ``bins`` values per group.
     """
-    binned = scored.select(
-        group, label,
-        F.least(F.greatest(F.floor(F.col(score) * F.lit(bins)), F.lit(0)), F.lit(bins - 1))
-        .cast("double").alias("_bin"),
+    quantiles = F.percentile_approx(score, [i / bins for i in range(1, bins)], 10 * bins)
+    # One row for each candidate model, so the broadcast side stays small.
+    borders = F.broadcast(scored.groupBy(F.col(group).alias("_group")).agg(quantiles.alias("_borders")))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(bins.bit_length()))))
+
+    def search(below: Column, step: Column) -> Column:
+        """Binary search for the number of borders below the score."""
+        border = F.get("_borders", below + step - 1)
+        return F.when(border < F.col(score), below + step).otherwise(below)
+
+    binned = scored.join(borders, F.col(group).eqNullSafe(F.col("_group"))).select(
+        group, label, F.when(F.col(score).isNotNull(), F.aggregate(steps, F.lit(0), search)).cast("double").alias("_bin"),
     )
     return exact_auc(binned, group, "_bin", label)
 
