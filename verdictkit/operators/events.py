@@ -123,23 +123,25 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
     """Event ids carried by more than one record, as producer retries leave them.
 
     One aggregation with map-side partial aggregation: copies, whether every
-    copy has the same value bytes (min equals max), first and last record time.
-    A hot event id is pre-aggregated before the shuffle.
+    copy has the same value bytes, first and last record time.  Values are
+    compared by two independent 64-bit hashes, so no payload is shuffled, and a
+    hot event id is pre-aggregated before the shuffle.
     """
     decoded = log.select(
         F.col("timestamp").alias("kafka_timestamp"),
         decode_utf8("value").alias("text_value"),
-        F.col("value").alias("value_bytes"),
+        F.xxhash64("value").alias("hash_1"), F.xxhash64(F.lit(1), "value").alias("hash_2"),
     )
     parsed = decoded.select(
-        "kafka_timestamp", "value_bytes",
-        parse_json_object_fields("text_value", EVENT_SCHEMA).getField("event_id").alias("event_id"),
+        "kafka_timestamp", "hash_1", "hash_2",
+        F.inline(F.array(parse_json_object_fields("text_value", EVENT_SCHEMA))),
     ).where(F.col("event_id").isNotNull())
+    same = (F.min("hash_1") == F.max("hash_1")) & (F.min("hash_2") == F.max("hash_2"))
     return (
         parsed.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            (F.min("value_bytes") == F.max("value_bytes")).alias("identical_values"),
+            same.alias("identical_values"),
             F.min("kafka_timestamp").alias("first_ts"),
             F.max("kafka_timestamp").alias("last_ts"),
         )

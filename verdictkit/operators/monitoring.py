@@ -17,6 +17,7 @@ from verdictkit.config import RULE_KEYWORDS, RULE_MODEL_VERSION, TUNED_MODEL_VER
 from verdictkit.functions import keyword_rule, utc_day, utc_hour
 from verdictkit.operators.events import first_deliveries
 from verdictkit.operators.quantiles import lower_median
+from verdictkit.session import saved_table
 
 
 def keyword_hits(events: DataFrame, keywords: Iterable[str] = RULE_KEYWORDS) -> DataFrame:
@@ -253,19 +254,20 @@ def keyword_precision_by_day(
 def latency_summary(fields: DataFrame) -> DataFrame:
     """Exact latency statistics per scorer version (null version is a group).
 
-    Count, min, max, mean and negatives come from one partial aggregate; the
-    lower median comes from an exact range-partitioned scan of the distinct
-    latencies, so no version's latencies are collected into one task.
+    The log is read once, for a table of how often each latency occurs.  Every
+    statistic comes from that table; the lower median by an exact
+    range-partitioned scan, so no version's latencies are collected into one task.
     """
-    rows = fields.where(F.col("latency_ms").isNotNull()).select("model_version", "latency_ms")
-    stats = rows.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("verdicts"),
+    rows = fields.where(F.col("latency_ms").isNotNull())
+    counts = saved_table(rows.groupBy("model_version", "latency_ms").agg(F.count(F.lit(1)).alias("n")), "latency-counts")
+    stats = counts.groupBy("model_version").agg(
+        F.sum("n").alias("verdicts"),
         F.min("latency_ms").alias("min_ms"),
         F.max("latency_ms").alias("max_ms"),
-        F.avg("latency_ms").alias("mean_ms"),
-        F.count_if(F.col("latency_ms") < 0).alias("negative_count"),
+        (F.sum(F.col("latency_ms").cast("double") * F.col("n")) / F.sum("n")).alias("mean_ms"),
+        F.sum(F.when(F.col("latency_ms") < 0, F.col("n")).otherwise(0)).alias("negative_count"),
     )
-    median = lower_median(rows, "model_version", "latency_ms").withColumnRenamed(
+    median = lower_median(counts, "model_version", "latency_ms").withColumnRenamed(
         "median", "median_ms",
     )
     return stats.join(median, stats["model_version"].eqNullSafe(median["model_version"]), "left").select(

@@ -30,13 +30,13 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def lower_median(rows: DataFrame, group: str, value: str) -> DataFrame:
+def lower_median(counts: DataFrame, group: str, value: str) -> DataFrame:
     """The smallest value with at least half of its group at or below it.
 
+    ``counts`` has one row per group and value with its number of rows, ``n``.
     Returns ``(group, median)``; a null group is a group of its own.
     """
-    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
-    ranged = counts.repartitionByRange(_partitions(rows), F.col(group), F.col(value))
+    ranged = counts.repartitionByRange(_partitions(counts), F.col(group), F.col(value))
     slices = (
         ranged.groupBy(F.spark_partition_id().alias("pid"), group)
         .agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.sum("n").alias("n"))
