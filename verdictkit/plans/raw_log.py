@@ -16,7 +16,7 @@ from verdictkit.operators import events as ev
 from verdictkit.operators import monitoring as mon
 from verdictkit.operators import verdicts as vd
 from verdictkit.plans.common import (
-    DEFAULT_AS_OF, RAW_EVENTS_CTE, duck_instant, duck_is_object, duck_rule, load, table_path,
+    DEFAULT_AS_OF, RAW_EVENTS_CTE, duck_instant, duck_is_object, duck_rule, load,
 )
 from verdictkit.session import work_dir
 
@@ -262,13 +262,15 @@ def event_quarantine(spark: SparkSession, data_dir: str, output: str | None = No
 
     One pass writes all records partitioned by status (``accepted`` or
     ``quarantined``) under ``output``: the accepted partition is the clean
-    events table, the other the quarantine.  Returns every record's reason.
+    events table, the other the quarantine.  Prints the records per reason and
+    returns every record's reason.
     """
     checked = ev.quarantine_reasons(load(spark, data_dir, "raw_log")).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"),
     )
     path = output or work_dir(spark, "event_quarantine")
     checked.write.mode("overwrite").partitionBy("status").parquet(path)
+    quarantine_counts(spark, path).show(truncate=False)
     return spark.read.parquet(path).select("partition", "offset", "reason", "raw")
 
 
@@ -289,7 +291,3 @@ SELECT partition, "offset",
        value AS raw
 FROM events
 """
-
-
-def raw_log_path(data_dir: str) -> str:
-    return table_path(data_dir, "raw_log")

@@ -52,17 +52,23 @@ def labelled_examples(
     return cut_lineage(split)
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 1.0,
+) -> DataFrame:
     """Logistic regression, random forest and boosted trees ranked by test AUC.
 
-    The rank-1 model is saved to ``output`` (overwriting); the class balance
-    of the examples is available from :func:`comparison`.
+    Works on a ``fraction`` of the comments, prints their class balance and
+    saves the rank-1 model to ``output`` (overwriting).
     """
-    return comparison(spark, data_dir, output).leaderboard
+    result = comparison(spark, data_dir, output, fraction)
+    result.class_balance.show()
+    return result.leaderboard
 
 
-def comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> md.Comparison:
-    examples = labelled_examples(spark, data_dir)
+def comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 1.0,
+) -> md.Comparison:
+    examples = labelled_examples(spark, data_dir, fraction)
     result = md.compare_classifiers(examples)
     path = output or work_dir(spark, "best_model")
     md.save_model(result.best_model, path)
