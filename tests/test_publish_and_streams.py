@@ -78,9 +78,27 @@ def test_current_verdict_merge_is_idempotent(spark, sf001, scratch_dir):
     first, second = log.where(F.col("offset") % 2 == 0), log.where(F.col("offset") % 2 == 1)
     sj.merge_current_verdicts(first, table, 0)
     sj.merge_current_verdicts(second, table, 1)
-    once = sorted(map(tuple, sj.read_latest_version(spark, table).collect()), key=str)
+    once = sorted(map(tuple, sj.read_current_verdicts(spark, table).collect()), key=str)
     sj.merge_current_verdicts(second, table, 1)
-    again = sorted(map(tuple, sj.read_latest_version(spark, table).collect()), key=str)
+    again = sorted(map(tuple, sj.read_current_verdicts(spark, table).collect()), key=str)
     assert once == again
     whole = vd.newest_verdicts(vd.verdict_fields(log)).collect()
     assert sorted(map(tuple, whole), key=str) == once
+
+
+def test_current_verdict_batches_write_only_changes(spark, sf001, scratch_dir):
+    log = spark.read.parquet(table_path(sf001, "verdict_log"))
+    table = os.path.join(scratch_dir, "current")
+    assert sj.read_current_verdicts(spark, table).columns == list(vd.CURRENT_VERDICT_COLUMNS)
+    for batch in range(5):
+        sj.merge_current_verdicts(log.where(F.col("offset") % 5 == batch), table, batch, compact_every=3)
+    written = {r["batch"]: r["count"] for r in spark.read.parquet(table).groupBy("batch").count().collect()}
+    fields = vd.verdict_fields(log).where("content_id is not null")
+    ids = {
+        r[0]: r[1] for r in
+        fields.groupBy(F.col("offset") % 5).agg(F.countDistinct("content_id")).collect()
+    }
+    assert all(written[b] == ids[b] for b in (0, 1, 2, 4)) and written[3] > ids[3]  # the fourth compacts
+    whole = vd.newest_verdicts(fields)
+    got = sj.read_current_verdicts(spark, table)
+    assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()

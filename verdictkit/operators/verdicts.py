@@ -171,6 +171,10 @@ CURRENT_VERDICT_COLUMNS = (
     "content_id", "partition", "offset", "kafka_timestamp", "event_id", "prediction",
     "decision", "prob_toxic", "model_version",
 )
+CURRENT_VERDICT_SCHEMA = (
+    "content_id string, partition int, offset bigint, kafka_timestamp timestamp, event_id string, "
+    "prediction int, decision int, prob_toxic double, model_version string"
+)
 
 
 def newest_verdicts(fields: DataFrame) -> DataFrame:

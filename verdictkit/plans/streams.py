@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdictkit.plans.common import table_path
 from verdictkit.session import use_utc, work_dir
@@ -62,15 +61,4 @@ def current_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         available_now=True,
     )
     q.awaitTermination()
-    latest = sj.read_latest_version(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "content_id string")
-    return latest.select(
-        "content_id", "partition", "offset", "kafka_timestamp", "event_id", "prediction",
-        "decision", "prob_toxic", "model_version",
-    )
-
-
-def flagged_share(counts: DataFrame) -> DataFrame:
-    """Share of flagged records per hour of a flag-count table."""
-    return counts.withColumn("flagged_share", F.col("flagged") / F.col("records"))
+    return sj.read_current_verdicts(spark, table)

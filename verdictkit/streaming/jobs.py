@@ -142,14 +142,12 @@ def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
 
 
-def read_latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+def read_latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest version of a table written by :func:`_write_version`."""
     try:
         versions = spark.read.parquet(table)
     except AnalysisException:
         return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
     last = versions.agg(F.max("batch").alias("m")).first()["m"]
     if last is None:
         return None
@@ -184,17 +182,33 @@ def start_hourly_flag_counts(
     return writer.start()
 
 
-def merge_current_verdicts(batch: DataFrame, table: str, batch_id: int) -> None:
+def read_current_verdicts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest verdict per content item; a table nothing was written to is empty."""
+    empty = spark.createDataFrame([], vd.CURRENT_VERDICT_SCHEMA)
+    try:
+        changes = spark.read.parquet(table)
+    except AnalysisException:
+        return empty
+    if before is not None:
+        changes = changes.where(F.col("batch") < before)
+    last = changes.agg(F.max("epoch")).first()[0]
+    return empty if last is None else vd.newest_verdicts(changes.where(F.col("epoch") == last))
+
+
+def merge_current_verdicts(batch: DataFrame, table: str, batch_id: int, compact_every: int = 100) -> None:
     """Upsert one micro-batch of verdict records into the current-verdict table.
 
-    The merge reads the version before this batch and writes version
-    ``batch_id``, so re-running a batch after a failure rewrites the same rows.
+    A batch adds only its own newest verdict per content item; readers take the
+    newest of all.  Every ``compact_every`` batches a new epoch starts: its
+    first batch also takes over the verdicts so far, and readers pass over the
+    epochs before.  Re-running a batch after a failure rewrites the same rows.
     """
-    spark = batch.sparkSession
-    fields = vd.verdict_fields(batch)
-    current = read_latest_version(spark, table, before=batch_id)
-    merged = vd.newest_verdicts(fields) if current is None else vd.merge_newest(current, fields)
-    _write_version(merged, table, batch_id)
+    changes = vd.newest_verdicts(vd.verdict_fields(batch))
+    if batch_id and batch_id % compact_every == 0:
+        changes = vd.merge_newest(read_current_verdicts(batch.sparkSession, table, before=batch_id), changes)
+    changes = changes.withColumns({"epoch": F.lit(batch_id // compact_every), "batch": F.lit(batch_id)})
+    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch", "batch").parquet(table))
 
 
 def start_current_verdicts(
