@@ -67,3 +67,10 @@ def test_model_verdict_json_fields(spark, sf001):
     assert out.count() == rl.event_valid(spark, sf001).count()
     keys = out.select(F.expr("json_object_keys(out_value)").alias("k")).first()["k"]
     assert keys[:4] == ["event_id", "created_at", "content_id", "text"]
+
+
+def test_quarantine_counts_per_reason(spark, sf001, scratch_dir):
+    checked = rl.event_quarantine(spark, sf001, scratch_dir)
+    want = {r["reason"]: r["count"] for r in checked.groupBy("reason").count().collect()}
+    got = {r["reason"]: r["records"] for r in rl.quarantine_counts(spark, scratch_dir).collect()}
+    assert got == want and None in got and len(got) > 1
