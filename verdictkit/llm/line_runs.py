@@ -5,12 +5,13 @@ Suffixes are ranked by their first 1, 2, 4, 8, ... lines (prefix doubling): the
 rank of a longer prefix is the place of its two halves' ranks in sorted order.
 Suffixes of equal rank are an interval of the suffix array whose common prefix
 is at least that long; those alone in their interval need no further rounds.
-The ranks also give the exact length of the common prefix of two suffixes, and
-so the maximal runs that a document shares with an earlier place.
+Intervals of the lengths in between then give the longest prefix that each
+place shares with any earlier one, and so the maximal runs to remove.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,39 +60,47 @@ def suffix_ranks(docs: DataFrame, id_col: str, text_col: str) -> list[DataFrame]
     return levels[:-1]
 
 
+def _longer_matches(levels: list[DataFrame]) -> list[DataFrame]:
+    """``doc, mark, pos, length, first`` for matches of lengths between the doubled ones.
+
+    Intervals are split by ever shorter continuations.  Places that go on alike
+    form a longer interval, in which all but the first have found a match.  The
+    first also stays behind for all of them, to be split by a shorter one.
+    """
+    here, found, active = F.struct(*_PLACE), [], None
+    for level in range(len(levels) - 1, -1, -1):
+        if active is not None:
+            after = levels[level].select("doc", "mark", F.col("pos").alias("end"), F.col("rank").alias("next"))
+            halves = active.withColumn("end", F.col("pos") + F.col("length")).join(after, ["doc", "mark", "end"], "left")
+            longer = halves.where("next is not null").groupBy("interval", "next").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1")
+            split = saved_table(halves.join(longer, ["interval", "next"], "left").select("interval", "next", *_PLACE, "length", "first"), "split-intervals")
+            grown = split.where("first is not null").select(
+                F.xxhash64("interval", "next").alias("interval"), *_PLACE, (F.col("length") + 2**level).alias("length"), "first"
+            )
+            found.append(grown.where(F.col("first") < here).select(*_PLACE, "length", "first"))
+            stay = split.where(F.col("first").isNull() | (F.col("first") == here))
+            active = stay.select("interval", *_PLACE, "length").unionByName(grown.drop("first"))
+        start = levels[level].select(F.xxhash64(F.lit(level), "rank").alias("interval"), *_PLACE, F.lit(2**level).alias("length"))
+        if level + 1 < len(levels):
+            start = start.join(levels[level + 1].where(F.col("first") < here).select(*_PLACE), _PLACE, "left_anti")
+        active = start if active is None else active.unionByName(start)
+    return found
+
+
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc, mark, pos, length, first``: runs of lines that an earlier place holds too.
+    """``doc, mark, pos, length, first``: the longest runs of lines that an earlier place holds too.
 
-    A place is compared with the first occurrence of the longest doubled prefix
-    that it shares with any earlier one.  Runs that only continue one that
-    began a line before, against the same source, are left out.
+    ``first`` is the earliest place that holds the whole run.  Runs inside an
+    earlier run of their document are left out.
     """
     levels = suffix_ranks(docs, id_col, text_col)
     here = F.struct(*_PLACE)
     if not levels:
         return _line_places(docs, id_col, text_col).select(*_PLACE, F.lit(0).alias("length"), here.alias("first")).limit(0)
-    found = levels[0].select(*_PLACE, "first", F.lit(0).alias("level"))
-    for level, ranks in enumerate(levels[1:], 1):
-        found = found.unionByName(ranks.select(*_PLACE, "first", F.lit(level).alias("level")))
-    found = found.where(F.col("first") < here).groupBy(*_PLACE).agg(F.max_by("first", "level").alias("first"), F.max("level").alias("level"))
-    before = F.lag(F.struct("pos", "first")).over(Window.partitionBy("doc", "mark").orderBy("pos"))
-    shifted = F.struct(F.col("before.first.doc"), F.col("before.first.mark"), F.col("before.first.pos") + 1)
-    continues = (F.col("before.pos") + 1 == F.col("pos")) & (shifted == F.struct("first.doc", "first.mark", "first.pos"))
-    runs = found.withColumn("before", before).where(~F.coalesce(continues, F.lit(False)))
-    runs = saved_table(runs.select(*_PLACE, "first", "level", F.pow(F.lit(2), "level").cast("int").alias("length")), "line-runs")
-
-    # Halve the step: do both places go on with the same interval of that length?
-    for level in range(len(levels) - 2, -1, -1):
-        ranks = levels[level].select(*_PLACE, "rank")
-        own = ranks.toDF("doc", "mark", "end", "own")
-        source = ranks.toDF("from_doc", "from_mark", "from_end", "source")
-        runs = (
-            runs.withColumn("end", F.col("pos") + F.col("length")).join(own, ["doc", "mark", "end"], "left")
-            .withColumns({"from_doc": F.col("first.doc"), "from_mark": F.col("first.mark"), "from_end": F.col("first.pos") + F.col("length")})
-            .join(source, ["from_doc", "from_mark", "from_end"], "left")
-            .withColumn("length", F.col("length") + F.when((F.col("level") > level) & (F.col("own") == F.col("source")), 2**level).otherwise(0))
-            .select(*_PLACE, "first", "level", "length")
-        )
+    found = _longer_matches(levels)
+    for level, ranks in enumerate(levels):
+        found.append(ranks.where(F.col("first") < here).select(*_PLACE, F.lit(2**level).alias("length"), "first"))
+    runs = functools.reduce(DataFrame.unionByName, found).groupBy(*_PLACE).agg(F.max(F.struct("length", "first")).alias("run")).select(*_PLACE, "run.*")
     # A run inside an earlier one of its document tells nothing more.
     reach = F.max(F.col("pos") + F.col("length")).over(Window.partitionBy("doc", "mark").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("reach", reach).where(F.col("reach").isNull() | (F.col("pos") + F.col("length") > F.col("reach")))
