@@ -135,6 +135,12 @@ def test_history_splits_hot_item_across_slices(spark):
         assert (r["first_decision"], r["last_decision"]) == (e["first"], e["last"])
 
 
+def test_most_events_are_scored_by_the_rule(spark, sf0001):
+    missed = vl.unscored_events(spark, sf0001).groupBy("scorer").count().collect()
+    counts = {r["scorer"]: r["count"] for r in missed}
+    assert 0 < counts["rules_v0"] < counts["gbt_tuned_v1"]
+
+
 def test_unscored_events_hand_cases(spark):
     # Made-up events and verdicts: a repeated delivery, an event with no
     # text, an event scored twice by one scorer, and a verdict for an event

@@ -279,12 +279,12 @@ FROM c
 def unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid raw events without a verdict from each scorer version."""
     return mon.unscored_events(
-        ev.parse_events(load(spark, data_dir, "raw_log")), _fields(spark, data_dir),
+        ev.parse_events(load(spark, data_dir, "raw_log")), vd.verdict_fields(load(spark, data_dir, "scored_log")),
     )
 
 
 UNSCORED_EVENTS_SQL = f"""
-WITH {RAW_EVENTS_CTE}, {VERDICT_FIELDS_CTE},
+WITH {RAW_EVENTS_CTE}, {VERDICT_FIELDS_CTE.replace('FROM verdict_log', 'FROM scored_log')},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_timestamp, partition, "offset") AS rn
   FROM events WHERE event_id IS NOT NULL AND text IS NOT NULL
