@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictkit.llm import (
-    chats, fingerprints, languages, line_runs, mixing, near_duplicates, packing, quality, secrets, shards,
+    chats, filter_audit, fingerprints, languages, line_runs, manifest, mixing, near_duplicates, packing, quality, secrets,
+    shards, toxicity,
 )
 from verdictkit.plans.common import load
 
@@ -74,3 +75,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a weighted mix of the sources takes."""
     return mixing.mix_report(load(spark, data_dir, "documents"))
+
+
+def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether the dataset's root still follows from it."""
+    return manifest.tamper_report(load(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, a fifth of them held out of the learning."""
+    return toxicity.score_toxicity(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
