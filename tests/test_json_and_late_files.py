@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from verdictkit.functions.jsonfmt import is_json, is_json_object
 from verdictkit.operators import events as ev
+from verdictkit.operators.feed import feed_items
 from verdictkit.session import work_dir
 from verdictkit.sources.logs import LOG_SCHEMA
 from verdictkit.streaming import jobs as sj
@@ -18,6 +19,7 @@ VALUES = [
     ('{"text":"t"}{"text":"u"}', False, False), ('{"text":"t","text":"u"}', True, True), ('{"text":"t"', False, False),
     ("[1]", True, False), ("null", True, False), ("42", True, False), ("", False, False), ("1],[2", False, False),
     ("1,2", False, False), ("NaN", False, False), ("{'text':'t'}", False, False), (None, False, False),
+    ('{"event_id":"a","text":"t"},0]', False, False), ("1,2]", False, False), ("1]", False, False), ("]", False, False), ("[[1]]", True, False),
 ]
 
 
@@ -27,6 +29,13 @@ def test_json_is_strict(spark):
     assert [(r[1], r[2]) for r in got] == [(a, b) for _, a, b in VALUES]
 
 
+def test_text_that_closes_an_array_is_no_json(spark):
+    log = _record(spark, 1, '{"event_id":"a","text":"t"},0]').unionByName(_record(spark, 2, "1,2]"))
+    assert {r["event_id"] for r in ev.parse_events(log).collect()} == {None}
+    assert {r["reason"] for r in ev.quarantine_reasons(log).collect()} == {"not_object"}
+    assert {r["parse_error"] for r in feed_items(log).collect()} == {True}
+
+
 def _record(spark, offset, value):
     return spark.createDataFrame([(b"k", value.encode(), "t", 0, offset, None)], LOG_SCHEMA)
 

@@ -64,11 +64,13 @@ def encode_json(fields: Sequence[Column | str]) -> Column:
 def is_json(text: Column) -> Column:
     """True when a text is exactly one standard JSON value, of any kind.
 
-    The text is read as the first of two elements of an array, so text after
-    the value, a second value or a cut-off one makes the count wrong.
+    The text is read as the first of two elements of an array; the second is a
+    hash of the text.  Anything after the value, a second value or a cut-off one
+    puts something else in second place, and no text holds its own hash.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(parts) == 2, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

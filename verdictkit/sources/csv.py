@@ -11,6 +11,8 @@ to spread the rows before heavy work.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMON = {
@@ -22,13 +24,6 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 
-# On reading, an unquoted empty field is null and a quoted empty field ("")
-# is empty text.  Spark would map both to null when the null marker is the
-# empty string, so the marker is set to a control character that text never
-# consists of on its own.
-_READ_NULL_MARKER = "\u0001"
-
-
 def write_labelled_csv(comments: DataFrame, path: str) -> None:
     """Write the comments as CSV files with a header line, overwriting ``path``.
 
@@ -41,13 +36,16 @@ def write_labelled_csv(comments: DataFrame, path: str) -> None:
 def read_labelled_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read headed, multi-line CSV with every column as a string.
 
-    Extra columns in the files are read as further string columns.
+    Extra columns in the files are read as further string columns.  An unquoted
+    empty field is null and a quoted one is empty text; Spark would read both as
+    null if the null marker were the empty string, so each read has a random
+    marker that no field consists of.
     """
     df = (
         spark.read.options(**_COMMON)
         .option("multiLine", "true")
         .option("inferSchema", "false")
-        .option("nullValue", _READ_NULL_MARKER)
+        .option("nullValue", uuid.uuid4().hex)
         .csv(path)
     )
     if partitions:

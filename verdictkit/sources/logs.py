@@ -24,10 +24,10 @@ LOG_SCHEMA = (
 )
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A snapshot of a log stored as Parquet records; a topic without a folder has none."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -5,12 +5,11 @@ The scoring jobs are stateless append-mode streams: every micro-batch parses
 its records once, scores them with built-in expressions (or a loaded MLlib
 pipeline, which is JVM code) and appends keyed JSON verdicts to the sink, with
 no shuffle.  Each job keeps its own checkpoint, so a restart resumes where the
-last committed batch ended: the file sink commits exactly once per batch, the
-Kafka sink at least once.
+last committed batch ended: a folder holds each batch exactly once, a broker at
+least once.
 
-Sources and sinks are Parquet folders in the log-record shape; with the
-Kafka connector on the classpath the same transformations run on
-:func:`verdictkit.sources.logs.read_kafka_stream` and a Kafka sink.
+Sources and sinks are topics of a broker or folders of Parquet files in the
+log-record shape (:mod:`verdictkit.sources.topics`); a path stands for a folder.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from verdictkit.operators import events as ev
 from verdictkit.operators import verdicts as vd
 from verdictkit.operators.models import score
 from verdictkit.sources.logs import read_log_stream
+from verdictkit.sources.topics import FolderTopic, Topic, as_topic
 
 
 def rule_verdict_records(log_stream: DataFrame) -> DataFrame:
@@ -53,51 +53,57 @@ def model_verdict_records(log_stream: DataFrame, model: PipelineModel) -> DataFr
     )
 
 
-def _start(records: DataFrame, sink: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (
-        records.writeStream.format("parquet").outputMode("append")
-        .option("path", sink).option("checkpointLocation", checkpoint).queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def start_rule_scoring(
-    spark: SparkSession, source: str, sink: str, checkpoint: str,
+    spark: SparkSession, source: Topic | str, sink: Topic | str, checkpoint: str,
     available_now: bool = False, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Score the log under ``source`` from its earliest record into ``sink``.
+    """Score the log ``source`` from its earliest record into ``sink``.
 
     Runs until stopped, or until the backlog is done with ``available_now``.
     """
-    stream = read_log_stream(spark, source, max_files_per_trigger)
-    return _start(rule_verdict_records(stream), sink, checkpoint, available_now, "rule_scoring")
+    topic = as_topic(source)
+    stream = topic.stream(spark, max_files_per_trigger) if isinstance(topic, FolderTopic) else topic.stream(spark)
+    return as_topic(sink).start(rule_verdict_records(stream), checkpoint, "rule_scoring", available_now)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException:
+        return False
 
 
 def _start_from_latest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, started: str, available_now: bool,
+    spark: SparkSession, source: Topic | str, sink: Topic | str, checkpoint: str, started: str, available_now: bool,
     name: str, records: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Start a job that leaves out what its log holds at the first start.
 
-    The first start runs the job once over the backlog with every record
-    filtered out, so the job's own checkpoint knows which files are old; then
-    it leaves a mark in the folder ``started``.  Files delivered later count as
-    new whatever their modification time.  (A Kafka source expresses the same
-    with ``startingOffsets=latest``.)
+    A broker is read from its latest position.  On a folder, the first start
+    runs the job for exactly one batch with every record filtered out, so the
+    job's own checkpoint knows which files are old; files delivered later count
+    as new whatever their modification time.  Whether that batch is committed
+    is all that later starts go by, so a start that was interrupted anywhere
+    loses nothing: an open batch is repeated with its own files only.  A log
+    without any file has no such batch; then a mark in the folder ``started``
+    says that everything to come is new.
     """
-    stream = read_log_stream(spark, source)
-    try:
-        spark.read.schema("at timestamp").parquet(started)
-    except AnalysisException:
-        nothing = records(stream.where(F.col("offset") < F.lit(-(2**62))))
-        _start(nothing, sink, checkpoint, True, name).awaitTermination()
-        spark.sql("SELECT current_timestamp() AS at").write.parquet(started)
-    return _start(records(stream), sink, checkpoint, available_now, name)
+    topic, out = as_topic(source), as_topic(sink)
+    if not isinstance(topic, FolderTopic):
+        return out.start(records(topic.stream(spark, "latest")), checkpoint, name, available_now)
+    stream = topic.stream(spark)
+    if not _has_files(spark, f"{checkpoint}/commits") and not _has_files(spark, started):
+        if _has_files(spark, topic.path) or _has_files(spark, f"{checkpoint}/offsets"):
+            nothing = records(stream.where(F.col("offset") < F.lit(-(2**62))))
+            (nothing.writeStream.format("noop").option("checkpointLocation", checkpoint).queryName(name)
+             .trigger(once=True).start().awaitTermination())
+        else:
+            spark.sql("SELECT current_timestamp() AS at").write.mode("overwrite").parquet(started)
+    return out.start(records(stream), checkpoint, name, available_now)
 
 
 def start_from_latest_rule_scoring(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, positions: str,
+    spark: SparkSession, source: Topic | str, sink: Topic | str, checkpoint: str, positions: str,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Score only records that arrive after the first start, valid events only.
@@ -116,7 +122,7 @@ def start_from_latest_rule_scoring(
 
 
 def start_model_scoring(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, model_path: str,
+    spark: SparkSession, source: Topic | str, sink: Topic | str, checkpoint: str, model_path: str,
     positions: str, available_now: bool = False,
 ) -> StreamingQuery:
     """Score new valid events with the saved classifier, loaded once at start."""
@@ -126,9 +132,9 @@ def start_model_scoring(
         lambda stream: model_verdict_records(stream, model))
 
 
-def read_verdict_sink(spark: SparkSession, sink: str) -> DataFrame:
+def read_verdict_sink(spark: SparkSession, sink: Topic | str) -> DataFrame:
     """The verdict records a scoring job wrote, parsed back into typed columns."""
-    recs = spark.read.parquet(sink)
+    recs = as_topic(sink).read(spark)
     fields = F.from_json(F.col("value").cast("string"), vd.VERDICT_SCHEMA)
     return recs.select(F.col("key").cast("string").alias("key"), fields.alias("v")).select(
         "key", "v.event_id", "v.created_at", "v.content_id", "v.text", "v.prediction",
