@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from verdictkit.functions.jsonfmt import is_json, is_json_object
 from verdictkit.operators import events as ev
-from verdictkit.operators.feed import feed_items
+from verdictkit.operators.feed import feed_items, latest_results, review_rows
 from verdictkit.session import work_dir
 from verdictkit.sources.logs import LOG_SCHEMA
 from verdictkit.streaming import jobs as sj
@@ -36,6 +36,27 @@ def test_text_that_closes_an_array_is_no_json(spark):
     assert {r["parse_error"] for r in feed_items(log).collect()} == {True}
 
 
+def test_numbers_keep_their_spelling(spark):
+    # Made-up values of a text field and what is read from them.
+    cases = {"1.50": "1.50", "-2E+3": "-2E+3", "7": "7", '"1.50"': "1.50", '"\\"text\\": 1.50"': '"text": 1.50', "true": "true", "null": None}
+    for value, text in cases.items():
+        assert ev.parse_events(_record(spark, 1, f'{{"event_id":1.0,"text" : {value}}}')).first()["text"] == text
+
+
+def test_review_cells_show_shortest_numbers(spark):
+    shown = {
+        "1.50": "1.5", "1.0E-5": "1e-05", "0.00001": "1e-05", "0.0001": "0.0001", "0.00012345678901234567": "0.00012345678901234567",
+        "12345678.25": "12345678.25", "1e15": "1000000000000000.0", "1E16": "1e+16", "1.25e-120": "1.25e-120", "-0.5": "-0.5", "0.0": "0.0",
+        "12": "12", '"1.50"': "1.50", '"<1>"': "&lt;1&gt;", "null": "",
+    }
+    values = list(shown)
+    log = _record(spark, 0, "no json")
+    for i, value in enumerate(values, 1):
+        log = log.unionByName(_record(spark, i, f'{{"prob_toxic":{value}}}'))
+    found = review_rows(latest_results(log)).orderBy("position").collect()
+    assert [r["prob_toxic"] for r in found] == ["", *shown.values()]
+
+
 def _record(spark, offset, value):
     return spark.createDataFrame([(b"k", value.encode(), "t", 0, offset, None)], LOG_SCHEMA)
 

@@ -28,6 +28,7 @@ CASES = [
     (vl.content_verdict_history, vl.CONTENT_VERDICT_HISTORY_SQL),
     (vl.keyword_precision_by_day, vl.KEYWORD_PRECISION_BY_DAY_SQL),
     (vl.unscored_events, vl.UNSCORED_EVENTS_SQL),
+    (vl.topic_tail_ranges, vl.TOPIC_TAIL_RANGES_SQL),
 ]
 
 

@@ -83,7 +83,38 @@ def parse_json_object_fields(value: Column | str, schema: StructType) -> Column:
 
     Names match case-sensitively and other fields are ignored; a value that is
     not a JSON object yields null in every field; a field whose JSON value does
-    not fit its type is null while the other fields are kept.
+    not fit its type is null while the other fields are kept.  A number in a
+    text field keeps its spelling.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.when(is_json_object(v), v).otherwise("[]"), schema, STRICT_JSON_OPTIONS)
+    return F.from_json(F.when(is_json_object(v), _with_quoted_numbers(v, schema)).otherwise("[]"), schema, STRICT_JSON_OPTIONS)
+
+
+def _with_quoted_numbers(text: Column, schema: StructType) -> Column:
+    """Put fractional numbers of text fields in quotes, since the parser would respell them.
+
+    A field name cannot stand between plain quotes inside a JSON string, where
+    quotes are escaped.  Values that may hold further objects stay as they are.
+    """
+    names = "|".join(f.name for f in schema if isinstance(f.dataType, StringType))
+    if not names:
+        return text
+    number = rf'("(?:{names})"\s*:\s*)(-?[0-9]+(?:\.[0-9]+|(?=[eE]))(?:[eE][+-]?[0-9]+)?)'
+    affected = text.rlike(number) & ~text.rlike(r"[\[,:]\s*\{")
+    return F.when(affected, F.regexp_replace(text, number, '$1"$2"')).otherwise(text)
+
+
+def shortest_number(value: Column) -> Column:
+    """A double as the shortest text that reads back as it.
+
+    Numbers from 0.0001 to below 10^16 are plain (``0.0005``, ``1500000.0``),
+    others have an exponent of two or more digits (``1e-05``).
+    """
+    text, size = value.cast("string"), F.abs(value)
+    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    sign = F.when(exponent < 0, "-").otherwise("+")
+    power = F.abs(exponent).cast("string")
+    scientific = F.concat(digits, F.lit("e"), sign, F.lpad(power, F.greatest(F.length(power), F.lit(2)), F.lit("0")))
+    return F.when((size >= 1e-4) & (size < 1e16), plain).when(size > 0, scientific).otherwise(text)

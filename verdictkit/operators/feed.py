@@ -9,15 +9,16 @@ tail's payloads are; these are parsed after the top-n, on at most ``n`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from verdictkit.config import FEED_DEFAULT_N, FEED_MAX_N, VERDICT_TOPIC
 from verdictkit.functions import (
     decode_key, decode_utf8, html_escape, parse_json_object_fields,
 )
-from verdictkit.functions.jsonfmt import is_json
+from verdictkit.functions.jsonfmt import is_json, shortest_number
+from verdictkit.sources.topics import Topic, as_topic
 
 FEED_COLUMNS = (
     "partition", "offset", "key", "kafka_timestamp", "value", "raw", "parse_error",
@@ -28,6 +29,7 @@ REVIEW_FIELDS = (
     "text", "prediction", "decision", "prob_toxic", "model_version", "processed_at", "latency_ms",
 )
 _REVIEW_SCHEMA = StructType([StructField(f, StringType(), True) for f in REVIEW_FIELDS])
+_REVIEW_NUMBERS = StructType([StructField(f, DoubleType(), True) for f in REVIEW_FIELDS])
 
 
 def check_feed_size(n: int) -> int:
@@ -91,6 +93,11 @@ def latest_results(log: DataFrame, n: int = FEED_DEFAULT_N) -> DataFrame:
     return _positioned_items(newest.withColumn("position", F.row_number().over(w)))
 
 
+def latest_of_topic(spark: SparkSession, topic: Topic | str, n: int = FEED_DEFAULT_N) -> DataFrame:
+    """The newest ``n`` records of a topic on a broker or in a folder; only its tail is read."""
+    return latest_results(as_topic(topic).tail(spark, check_feed_size(n)), n)
+
+
 def _positioned_items(log_with_position: DataFrame) -> DataFrame:
     decoded = log_with_position.select(
         F.col("position").cast("int").alias("position"),
@@ -106,16 +113,22 @@ def _positioned_items(log_with_position: DataFrame) -> DataFrame:
 def review_rows(feed: DataFrame) -> DataFrame:
     """Ten HTML-safe text cells per feed item for a review table.
 
-    Payload fields keep their JSON text; missing or null fields, payloads that
-    are not objects and unparsable values give ``''``.  Every cell escapes
-    ``&``, then ``<``, then ``>``.
+    Payload fields keep their JSON text, but fractional numbers are written
+    with the fewest digits; missing or null fields, payloads that are not objects
+    and unparsable values give ``''``.  Every cell escapes ``&``, then ``<``,
+    then ``>``.
     """
-    fields = parse_json_object_fields(F.col("value"), _REVIEW_SCHEMA)
+    texts, numbers = (parse_json_object_fields(F.col("value"), s) for s in (_REVIEW_SCHEMA, _REVIEW_NUMBERS))
+
+    def field(name: str) -> Column:
+        text, number = texts.getField(name), numbers.getField(name)
+        return F.when(number.isNotNull() & ~text.rlike("^-?[0-9]+$"), shortest_number(number)).otherwise(text)
+
     cells = [
         F.col("partition").cast("string").alias("partition"),
         F.col("offset").cast("string").alias("offset"),
         F.col("key").alias("key"),
-    ] + [fields.getField(f).alias(f) for f in REVIEW_FIELDS]
+    ] + [field(f).alias(f) for f in REVIEW_FIELDS]
     shaped = feed.select("position", *cells)
     return shaped.select(
         "position",

@@ -40,15 +40,13 @@ GRID_STEPS = (0.05, 0.1)
 
 def classifier(name: str, **params):
     """A fresh classifier with the comparison's settings; ``params`` override them."""
+    columns = {"featuresCol": "features", "labelCol": "label"}
     if name == "logistic":
-        base = {"maxIter": 50}
-        return LogisticRegression(featuresCol="features", labelCol="label", **{**base, **params})
+        return LogisticRegression(**{**columns, "maxIter": 50, **params})
     if name == "random_forest":
-        base = {"numTrees": 80, "maxDepth": 12, "seed": SEED}
-        return RandomForestClassifier(featuresCol="features", labelCol="label", **{**base, **params})
+        return RandomForestClassifier(**{**columns, "numTrees": 80, "maxDepth": 12, "seed": SEED, **params})
     if name == "gbt":
-        base = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "seed": SEED}
-        return GBTClassifier(featuresCol="features", labelCol="label", **{**base, **params})
+        return GBTClassifier(**{**columns, "maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "seed": SEED, **params})
     raise ValueError(f"unknown classifier {name!r}")
 
 
@@ -171,7 +169,7 @@ def compare_classifiers(
     require_both_classes(train)
     feats = featurize(train, min_docs, size)
     try:
-        fits = _in_parallel(
+        fits = in_parallel(
             [lambda n=n: fit_candidate(n, feats, **(overrides or {}).get(n, {})) for n in candidates],
             parallelism,
         )
@@ -228,7 +226,7 @@ def tune_boosted_trees(
         return mt.roc_auc(scored).first()["auc"]
 
     try:
-        aucs = _in_parallel([lambda p=p: validation_auc(p) for p in points], parallelism)
+        aucs = in_parallel([lambda p=p: validation_auc(p) for p in points], parallelism)
     finally:
         feats.release()
     best = max(range(len(points)), key=lambda i: (aucs[i] if aucs[i] is not None else -1.0, -i))
@@ -253,7 +251,7 @@ def tune_boosted_trees(
     return Tuning(cand, report, model)
 
 
-def _in_parallel(tasks, parallelism: int) -> list:
+def in_parallel(tasks, parallelism: int) -> list:
     """Run independent fits as concurrent Spark jobs; results keep task order.
 
     Each task submits its own distributed jobs; running a few at once keeps

@@ -2,9 +2,7 @@
 
 Each content row becomes one event with a fresh random UUID and the publish
 time, serialised as compact UTF-8 JSON (non-ASCII written as is) and keyed by
-``content_id``.  Repeated rows are published again, never merged.  The write
-goes to Kafka (acknowledged by all replicas, 10 ms linger) when a broker is
-given, or to a Parquet folder of log records otherwise.
+``content_id``.  Repeated rows are published again, never merged.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from verdictkit.config import RAW_TOPIC
 from verdictkit.functions import EVENT_SCHEMA, format_utc_micros, parse_json_object_fields
 from verdictkit.functions.jsonfmt import JSON_OPTIONS
-from verdictkit.sources.logs import kafka_producer_options
+from verdictkit.sources.topics import Topic, as_topic
 
 
 def content_events(content: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
@@ -39,27 +37,18 @@ def content_events(content: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     )
 
 
-def publish_to_folder(content: DataFrame, folder: str, topic: str = RAW_TOPIC) -> None:
-    """Append the events of ``content`` to a Parquet log folder."""
-    content_events(content, topic).write.mode("append").parquet(folder)
+def publish(content: DataFrame, topic: Topic | str) -> None:
+    """Add an event for every content row to a topic of a broker or a folder.
 
-
-def publish_to_kafka(content: DataFrame, servers: str, topic: str = RAW_TOPIC) -> None:
-    """Write the events of ``content`` to a Kafka topic (needs the Kafka connector)."""
-    records = content_events(content, topic).select("key", "value")
-    records.write.format("kafka").options(**kafka_producer_options(servers, topic)).save()
+    A broker acknowledges each record from all replicas, after a linger of 10 ms.
+    """
+    as_topic(topic).append(content_events(content))
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
+def read_published(spark: SparkSession, topic: Topic | str) -> DataFrame:
     """Published records read back: key, the parsed event fields and the JSON value."""
-    recs = spark.read.parquet(folder)
     value = F.col("value").cast("string")
-    return recs.select(
+    return as_topic(topic).read(spark).select(
         F.col("key").cast("string").alias("key"), value.alias("value"),
         parse_json_object_fields(value, EVENT_SCHEMA).alias("e"),
     ).select("key", "e.event_id", "e.created_at", "e.content_id", "e.text", "value")
-
-
-def delivery_settings(servers: str, topic: str = RAW_TOPIC) -> dict[str, str]:
-    """The Kafka sink options used for publishing."""
-    return kafka_producer_options(servers, topic)

@@ -193,13 +193,3 @@ def newest_verdicts(fields: DataFrame) -> DataFrame:
         .groupBy("content_id").agg(newest)
         .select("content_id", *[f"v.{c}" for c in CURRENT_VERDICT_COLUMNS if c != "content_id"])
     )
-
-
-def merge_newest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of verdict fields into a current-verdict table.
-
-    The merge is a newest-wins union, so an older record arriving later never
-    replaces a newer one and merging the same batch twice changes nothing.
-    """
-    incoming = batch.where(F.col("content_id").isNotNull()).select(*CURRENT_VERDICT_COLUMNS)
-    return newest_verdicts(current.select(*CURRENT_VERDICT_COLUMNS).unionByName(incoming))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from verdictkit.config import DECISION_THRESHOLD
 from verdictkit.operators import metrics as mt
+from verdictkit.operators import significance as sg
 from verdictkit.plans.common import load
 
 
@@ -210,3 +211,40 @@ SELECT model, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high,
        count(*) AS n, avg(p) AS mean_prob, avg(y) AS toxic_share, avg(p) - avg(y) AS gap
 FROM b GROUP BY model, bin
 """
+
+
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the AUCs of each pair of candidates differ by more than chance."""
+    return sg.auc_significance(_scores(spark, data_dir))
+
+
+AUC_SIGNIFICANCE_SQL = """
+WITH models AS (SELECT DISTINCT model FROM holdout_scores),
+p AS (
+  SELECT a.model AS model_a, b.model AS model_b, a.label = 1 AS pos, a.prob_toxic AS sa, b.prob_toxic AS sb
+  FROM holdout_scores a JOIN holdout_scores b USING (example_id, label) WHERE a.model < b.model
+),
+c AS (
+  SELECT *, count(*) FILTER (pos) OVER g AS n_pos, count(*) FILTER (NOT pos) OVER g AS n_neg,
+         count(*) FILTER (NOT pos) OVER la - count(*) FILTER (NOT pos) OVER ta / 2 AS neg_a,
+         count(*) FILTER (NOT pos) OVER lb - count(*) FILTER (NOT pos) OVER tb / 2 AS neg_b,
+         count(*) FILTER (pos) OVER ha - count(*) FILTER (pos) OVER ta / 2 AS pos_a,
+         count(*) FILTER (pos) OVER hb - count(*) FILTER (pos) OVER tb / 2 AS pos_b
+  FROM p
+  WINDOW g AS (PARTITION BY model_a, model_b),
+         la AS (PARTITION BY model_a, model_b ORDER BY sa), lb AS (PARTITION BY model_a, model_b ORDER BY sb),
+         ha AS (PARTITION BY model_a, model_b ORDER BY sa DESC), hb AS (PARTITION BY model_a, model_b ORDER BY sb DESC),
+         ta AS (PARTITION BY model_a, model_b, sa), tb AS (PARTITION BY model_a, model_b, sb)
+),
+m AS (
+  SELECT model_a, model_b, count(*) FILTER (pos) AS positives, count(*) FILTER (NOT pos) AS negatives,
+         avg(neg_a / n_neg) FILTER (pos) AS auc_a, avg(neg_b / n_neg) FILTER (pos) AS auc_b,
+         var_samp((neg_a - neg_b) / n_neg) FILTER (pos) AS v, var_samp((pos_a - pos_b) / n_pos) FILTER (NOT pos) AS w
+  FROM c GROUP BY ALL
+),
+e AS (SELECT *, auc_a - auc_b AS difference, sqrt(v / positives + w / negatives) AS std_error FROM m),
+z AS (SELECT *, difference / nullif(std_error, 0) AS z FROM e)
+SELECT a.model AS model_a, b.model AS model_b, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives,
+       auc_a, auc_b, difference, std_error, z, abs(z) >= 1.96 AS significant
+FROM models a JOIN models b ON a.model < b.model LEFT JOIN z ON z.model_a = a.model AND z.model_b = b.model
+"""

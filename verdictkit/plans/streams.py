@@ -9,8 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdictkit.plans.common import table_path
+from verdictkit.plans.common import RAW_EVENTS_CTE, duck_rule, table_path
 from verdictkit.session import use_utc, work_dir
+from verdictkit.streaming import bursts as br
 from verdictkit.streaming import jobs as sj
 
 STREAM_RULE_COLUMNS = (
@@ -62,3 +63,31 @@ def current_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return sj.read_current_verdicts(spark, table)
+
+
+def stream_flagged_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = br.GAP_SECONDS) -> DataFrame:
+    """Bursts of flagged events per content item, followed through the raw log as a stream."""
+    use_utc(spark)
+    folder = work_dir(spark, "flagged_bursts")
+    table = os.path.join(folder, "table")
+    br.start_burst_tracking(
+        spark, table_path(data_dir, "raw_log"), table, os.path.join(folder, "checkpoint"), gap_seconds, available_now=True,
+    ).awaitTermination()
+    return br.read_bursts(spark, table, gap_seconds)
+
+
+STREAM_FLAGGED_BURSTS_SQL = f"""
+WITH {RAW_EVENTS_CTE},
+used AS (
+  SELECT content_id, event_id, kafka_timestamp AS ts FROM events WHERE {duck_rule('text')} = 1 AND content_id IS NOT NULL
+),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY content_id ORDER BY ts) > INTERVAL 30 MINUTE, true) AS opens FROM used
+),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY content_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT content_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS flagged_records,
+       count(DISTINCT event_id) AS distinct_events
+FROM numbered GROUP BY content_id, burst
+"""

@@ -10,17 +10,21 @@ evaluation reads them again.
 Fitted models are saved under the checkpoint folder.  Within one Spark
 application a job that needs an already trained model (scoring with the
 comparison winner or the tuned model) loads the saved one instead of
-training again.
+training again, as long as the labelled comments are the same.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictkit.config import TUNED_MODEL_VERSION
 from verdictkit.functions import instant
+from verdictkit.operators import cross_validation as cv
 from verdictkit.operators import events as ev
+from verdictkit.operators import explain as ex
+from verdictkit.operators import flag_models as fm
 from verdictkit.operators import labels as lb
 from verdictkit.operators import models as md
 from verdictkit.operators import verdicts as vd
@@ -28,15 +32,18 @@ from verdictkit.plans.common import DEFAULT_AS_OF, load
 from verdictkit.session import cut_lineage, work_dir
 from verdictkit.sources import csv as csvio
 
-_SAVED: dict[tuple[str, str, str], str] = {}
+_SAVED: dict[tuple, str] = {}
 
 EVALUATION_COLUMNS = (
     "model", "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp",
 )
 
 
-def _key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir, what)
+def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
+    """What a saved model depends on: the application and the rows of the labelled comments."""
+    comments = load(spark, data_dir, "labelled_comments")
+    content = comments.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64(*comments.columns), 24))).first()
+    return (spark.sparkContext.applicationId, what, *content)
 
 
 def labelled_examples(
@@ -78,16 +85,20 @@ def comparison(
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     examples = labelled_examples(spark, data_dir)
-    train = examples.where(F.col("split") == "train")
+    model = _fitted(examples.where(F.col("split") == "train"), name)
+    _SAVED[_key(spark, data_dir, name)] = md.save_model(model, work_dir(spark, f"{name}_model"))
+    return md.evaluate(model, examples.where(F.col("split") == "test"), name).select(
+        *EVALUATION_COLUMNS,
+    )
+
+
+def _fitted(train: DataFrame, name: str) -> PipelineModel:
     md.require_both_classes(train)
     feats = md.featurize(train)
     try:
-        model = md.fit_candidate(name, feats)
+        return md.fit_candidate(name, feats)
     finally:
         feats.release()
-    return md.evaluate(model, examples.where(F.col("split") == "test"), name).select(
-        *EVALUATION_COLUMNS,
-    )
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +135,7 @@ def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Boosted-tree model saved twice to one folder and loaded back, scored both ways."""
     examples = labelled_examples(spark, data_dir)
-    train = examples.where(F.col("split") == "train")
-    md.require_both_classes(train)
-    feats = md.featurize(train)
-    try:
-        model = md.fit_candidate("gbt", feats)
-    finally:
-        feats.release()
+    model = _fitted(examples.where(F.col("split") == "train"), "gbt")
     path = output or work_dir(spark, "saved_gbt")
     md.save_model(model, path)
     md.save_model(model, path)
@@ -198,3 +203,32 @@ def model_verdicts_batch(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
         "partition", "offset", "event_id", "content_id", "prob_toxic", "prediction", "decision",
         "model_version", "latency_ms",
     )
+
+
+def explain_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words behind every decision of the logistic model that a valid raw event is toxic."""
+    key = _key(spark, data_dir, "logistic")
+    if key not in _SAVED:
+        fit_logistic(spark, data_dir)
+    events = ev.valid_events(ev.parse_events(load(spark, data_dir, "raw_log")))
+    return ex.explain_decisions(md.load_model(_SAVED[key]), events)
+
+
+def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled comment scored by a model that never saw its text, most doubtful labels findable by ``doubt``."""
+    return cv.cross_validated_scores(cut_lineage(lb.binary_labels(load(spark, data_dir, "labelled_comments"))))
+
+
+def fit_flag_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A classifier for each toxicity flag, and how well it does on the test comments.
+
+    Saves the model to ``output``/model and the test comments with their six
+    probabilities to ``output``/scores, both overwriting.
+    """
+    output = output or work_dir(spark, "flag_models")
+    clean = lb.clean_labels(load(spark, data_dir, "labelled_comments"), keep=["id"])
+    split = cut_lineage(lb.train_test_split(clean))
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    model = md.load_model(md.save_model(fm.fit_flag_models(train), f"{output}/model"))
+    fm.flag_probabilities(model, test).write.mode("overwrite").parquet(f"{output}/scores")
+    return fm.evaluate_flags(spark.read.parquet(f"{output}/scores"), train)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdictkit.config import FEED_DEFAULT_N, RULE_MODEL_VERSION, TUNED_MODEL_VERSION
+from verdictkit.config import FEED_DEFAULT_N, RULE_MODEL_VERSION, TUNED_MODEL_VERSION, VERDICT_TOPIC
 from verdictkit.functions import instant
 from verdictkit.operators import events as ev
 from verdictkit.operators import feed as fd
@@ -20,6 +20,7 @@ from verdictkit.operators import verdicts as vd
 from verdictkit.plans.common import (
     DEFAULT_AS_OF, RAW_EVENTS_CTE, VERDICT_FIELDS_CTE, duck_instant, duck_rule, load,
 )
+from verdictkit.sources.topics import tail_ranges
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,19 @@ SELECT partition, "offset", key, value, kafka_timestamp FROM tail
 """
 
 
+def topic_tail_ranges(
+    spark: SparkSession, data_dir: str, topic: str = VERDICT_TOPIC, n: int = FEED_DEFAULT_N,
+) -> DataFrame:
+    """Where a reader of the last ``n`` offsets starts and stops in each partition of a topic."""
+    return tail_ranges(load(spark, data_dir, "verdict_log"), topic, fd.check_feed_size(n))
+
+
+TOPIC_TAIL_RANGES_SQL = f"""
+SELECT topic, partition, greatest(max("offset") + 1 - {FEED_DEFAULT_N}, 0) AS start_offset, max("offset") + 1 AS end_offset
+FROM verdict_log WHERE topic = '{VERDICT_TOPIC}' GROUP BY topic, partition
+"""
+
+
 def latest_results_feed(spark: SparkSession, data_dir: str, n: int = FEED_DEFAULT_N) -> DataFrame:
     """The newest ``n`` verdicts for review, oldest first, payloads parsed tolerantly."""
     return fd.latest_results(load(spark, data_dir, "verdict_log"), n)

@@ -29,6 +29,7 @@ from verdictkit.operators import verdicts as vd
 from verdictkit.operators.models import score
 from verdictkit.sources.logs import read_log_stream
 from verdictkit.sources.topics import FolderTopic, Topic, as_topic
+from verdictkit.streaming.tables import merge_into, read_merged
 
 
 def rule_verdict_records(log_stream: DataFrame) -> DataFrame:
@@ -188,33 +189,18 @@ def start_hourly_flag_counts(
     return writer.start()
 
 
-def read_current_verdicts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+def read_current_verdicts(spark: SparkSession, table: str) -> DataFrame:
     """The newest verdict per content item; a table nothing was written to is empty."""
-    empty = spark.createDataFrame([], vd.CURRENT_VERDICT_SCHEMA)
-    try:
-        changes = spark.read.parquet(table)
-    except AnalysisException:
-        return empty
-    if before is not None:
-        changes = changes.where(F.col("batch") < before)
-    last = changes.agg(F.max("epoch")).first()[0]
-    return empty if last is None else vd.newest_verdicts(changes.where(F.col("epoch") == last))
+    return read_merged(spark, table, vd.CURRENT_VERDICT_SCHEMA, vd.newest_verdicts)
 
 
 def merge_current_verdicts(batch: DataFrame, table: str, batch_id: int, compact_every: int = 100) -> None:
     """Upsert one micro-batch of verdict records into the current-verdict table.
 
     A batch adds only its own newest verdict per content item; readers take the
-    newest of all.  Every ``compact_every`` batches a new epoch starts: its
-    first batch also takes over the verdicts so far, and readers pass over the
-    epochs before.  Re-running a batch after a failure rewrites the same rows.
+    newest of all.  Re-running a batch after a failure rewrites the same rows.
     """
-    changes = vd.newest_verdicts(vd.verdict_fields(batch))
-    if batch_id and batch_id % compact_every == 0:
-        changes = vd.merge_newest(read_current_verdicts(batch.sparkSession, table, before=batch_id), changes)
-    changes = changes.withColumns({"epoch": F.lit(batch_id // compact_every), "batch": F.lit(batch_id)})
-    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch", "batch").parquet(table))
+    merge_into(table, vd.newest_verdicts(vd.verdict_fields(batch)), vd.newest_verdicts, batch_id, compact_every)
 
 
 def start_current_verdicts(
