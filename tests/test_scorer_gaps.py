@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -110,11 +111,10 @@ def test_bursts_join_over_restarts(spark, scratch_dir):
 
 def test_published_content_gets_its_verdicts(spark, sf001, scratch_dir):
     content = spark.read.parquet(f"{sf001}/content_items.parquet")
-    want = content.groupBy("content_id", "text").count()
+    rows = lambda df: Counter(tuple(r) for r in df.select("content_id", "text").collect())
     for _ in range(2):
         out = pl.moderate_published_content(spark, sf001, scratch_dir, f"{scratch_dir}/checkpoint")
-        got = out.groupBy("content_id", "text").count()
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert rows(out) == rows(content)
         assert out.select("event_id").distinct().count() == out.count()
         assert out.where("latency_ms is null or model_version != 'rules_v0'").count() == 0
     # The second run scored only what it published itself.
