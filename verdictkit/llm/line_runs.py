@@ -12,11 +12,11 @@ place shares with any earlier one, and so the maximal runs to remove.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdictkit.llm.columns import once
 from verdictkit.session import saved_table
 
 _PLACE = ["doc", "mark", "pos"]
@@ -107,11 +107,6 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return runs.select(*_PLACE, "length", "first")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """An expression that uses a value many times but works it out once for each row."""
-    return F.transform(F.array(value), use)[0]
-
-
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Documents without the line runs of ``min_words`` words or more that occurred before.
 
@@ -135,11 +130,11 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         words = lambda run: F.regexp_count(F.array_join(F.slice(lines, run["start"] + 1, run["length"]), "\n"), F.lit(_WORD))
         inside = lambda at, run: (run["start"] <= at) & (at < run["start"] + run["length"])
         left = lambda gone: F.filter(lines, lambda _, at: ~F.exists(gone, lambda run: inside(at, run)))
-        return _once(F.filter("runs", lambda run: words(run) >= min_words), lambda gone: F.struct(
+        return once(F.filter("runs", lambda run: words(run) >= min_words), lambda gone: F.struct(
             gone.alias("gone"), F.when(F.size(gone) > 0, F.array_join(left(gone), "\n")).alias("text")
         ))
 
-    joined = joined.withColumn("cut", F.when(F.col("runs").isNotNull(), _once(F.split("text", "\n", -1), cut)))
+    joined = joined.withColumn("cut", F.when(F.col("runs").isNotNull(), once(F.split("text", "\n", -1), cut)))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text_col, "removed_runs")]
     nothing = F.array().cast(joined.schema["runs"].dataType)
     found = joined.select(*others, F.coalesce("cut.text", "text").alias(text_col), F.coalesce("cut.gone", nothing).alias("removed_runs"))

@@ -10,9 +10,13 @@ an allow-list pattern matches it.  All of it is built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdictkit.llm.columns import once
+
 # Assigned value: the name's letters in either case, the value is group 2.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -23,33 +27,60 @@ KINDS = ["assign", "access", "hex", "entropy"]
 WINDOW = 20
 HEX_BITS = 3.0  # limits in bits a character over a window of 20
 MIXED_BITS = 3.6
-# Random-looking strings that are no secrets: UUIDs, counted-up alphabets, sample values, paths of words.
+LETTER_BITS = 3.7
+STRETCH = 256
+# Random-looking strings that are no secrets: UUIDs, counted-up alphabets, sample values, paths of words, capitalised words.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefgh|12345678|example|sample|placeholder|dummy|xxxx",
     r"^/?([a-z]+|[0-9]+)([/_-]+([a-z]+|[0-9]+))+/?$",
+    r"^(?:[/_=-]*[A-Z]?[a-z]{2,}+)++[/_=-]*$",
 ]
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
-    """Spans of a pattern's matches in code points; ``keep(i)`` tells which matches count.
+def _running_totals(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each of them.
+
+    Adding to an array copies it, so totals are gathered in short stretches first.
+    """
+    none = F.array().cast("array<int>").alias("sums")
+
+    def add(state: Column, number: Column) -> Column:
+        total = state["total"] + number
+        return F.struct(total.alias("total"), F.concat(state["sums"], F.array(total)).alias("sums"))
+
+    def stretch(state: Column, at: Column) -> Column:
+        own = F.aggregate(F.slice(numbers, at, F.lit(STRETCH)), F.struct(state["total"].alias("total"), none), add)
+        return once(own, lambda s: F.struct(s["total"].alias("total"), F.concat(state["sums"], s["sums"]).alias("sums")))
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(STRETCH))
+    return F.aggregate(starts, F.struct(F.lit(0).alias("total"), none), stretch, lambda state: state["sums"])
 
-    What lies between the matches gives their places, as regular expressions
-    report only what they match.
+
+def _spans(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
+    """Spans of a pattern's matches in code points; ``keep`` tells by a group of a match whether it counts.
+
+    Regular expressions report only what they match, so the places follow from
+    the lengths of the matches and of what lies between them.
     """
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    step = lambda state, i: F.struct(
-        (state["at"] + F.length(between[i]) + F.length(matches[i])).cast("int").alias("at"),
-        F.when(keep(i), F.concat(state["found"], F.array(F.struct(
-            (state["at"] + F.length(between[i])).cast("int").alias("start"), F.lit(kind).alias("kind"),
-            (state["at"] + F.length(between[i]) + F.length(matches[i])).cast("int").alias("end"),
-        )))).otherwise(state["found"]).alias("found"),
+    parts = F.arrays_zip(
+        F.slice(F.transform(between, F.length), F.lit(1), F.size(matches)).alias("before"), F.transform(matches, F.length).alias("length"),
+        (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if keep else matches).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(_SPANS))
+
+    def placed(parts: Column) -> Column:
+        return once(_running_totals(F.transform(parts, lambda p: p["before"] + p["length"])), lambda ends: F.transform(parts, lambda p, i: F.struct(
+            (F.get(ends, i) - p["length"]).alias("start"), F.lit(kind).alias("kind"), F.get(ends, i).alias("end"), p["value"].alias("value"),
+        )))
+
+    found = once(parts, placed)
+    if keep:
+        found = F.filter(found, lambda s: keep(s["value"]))
+    spans = F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -77,12 +108,20 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def is_random(text: Column) -> Column:
-    """Strings with letters and digits whose most random window passes the limit of their class."""
-    limit = F.when(text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]")
+    """Strings whose most random window passes the limit of their class.
+
+    The classes are hexadecimal numbers, strings with letters and digits, and
+    strings of capital and small letters.  Others are never random.
+    """
+    has = text.rlike
+    limit = (
+        F.when(has("^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).when(has("[0-9]") & has("[A-Za-z]"), MIXED_BITS)
+        .when(has("[a-z]") & has("[A-Z]") & ~has("[0-9]"), LETTER_BITS)
+    )
+    suspect = limit.isNotNull()
     for pattern in ALLOWED:
-        mixed &= ~text.rlike(pattern)
-    return F.when(mixed, window_entropy(text) >= limit).otherwise(False)
+        suspect &= ~has(pattern)
+    return F.when(suspect, window_entropy(text) >= limit).otherwise(False)
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,11 +132,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     have none; repeated rows each give a row; other input columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    values, strings = (F.regexp_extract_all(text, F.lit(p), F.lit(g)) for p, g in ((ASSIGN, 2), (CANDIDATE, 0)))
-    always = lambda i: F.lit(True)
     spans = [
-        _spans(text, ASSIGN, 0, lambda i: F.length(values[i]) >= 6), _spans(text, ACCESS, 1, always),
-        _spans(text, HEX, 2, always), _spans(text, CANDIDATE, 3, lambda i: is_random(strings[i])),
+        _spans(text, ASSIGN, 0, lambda value: F.length(value) >= 6, group=2), _spans(text, ACCESS, 1), _spans(text, HEX, 2),
+        _spans(text, CANDIDATE, 3, is_random),
     ]
     return docs.select(F.col(id_col), F.array_sort(F.concat(*spans)).alias("found"))
 
