@@ -29,11 +29,15 @@ def _key(id_col: str, text_col: str) -> list[Column]:
 
 
 def _line_places(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc, mark, pos, line`` for the lines that occur more than once."""
+    """``doc, mark, pos, line`` for the lines that occur more than once.
+
+    Places are made distinct before the join and written right after it, so
+    Spark is free to split the places of a very common line.
+    """
     lines = docs.select(*_key(id_col, text_col), F.posexplode(F.split(text_col, "\n", -1)).alias("pos", "text"))
-    lines = saved_table(lines.select(*_PLACE, F.xxhash64("text").alias("line")), "line-ids")
-    often = lines.groupBy("line").count().where("count > 1").select("line")
-    return lines.join(often, "line").select(*_PLACE, "line").distinct()
+    lines = saved_table(lines.select(*_PLACE, F.xxhash64("text").alias("line")).distinct(), "line-ids")
+    often = saved_table(lines.groupBy("line").count().where("count > 1").select("line"), "common-lines")
+    return saved_table(lines.join(often, "line").select(*_PLACE, "line"), "common-line-places")
 
 
 def _ranked(halves: DataFrame) -> DataFrame:
