@@ -76,7 +76,9 @@ def _longer_matches(levels: list[DataFrame]) -> list[DataFrame]:
         if active is not None:
             after = levels[level].select("doc", "mark", F.col("pos").alias("end"), F.col("rank").alias("next"))
             halves = active.withColumn("end", F.col("pos") + F.col("length")).join(after, ["doc", "mark", "end"], "left")
-            longer = halves.where("next is not null").groupBy("interval", "next").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1")
+            longer = halves.where("next is not null").groupBy("interval", "next").agg(F.count("*").alias("n"), F.min(here).alias("first"))
+            # Written before the join, so that Spark may split a large interval there.
+            longer = saved_table(longer.where("n > 1"), "longer-intervals")
             split = saved_table(halves.join(longer, ["interval", "next"], "left").select("interval", "next", *_PLACE, "length", "first"), "split-intervals")
             grown = split.where("first is not null").select(
                 F.xxhash64("interval", "next").alias("interval"), *_PLACE, (F.col("length") + 2**level).alias("length"), "first"
