@@ -11,14 +11,15 @@ at the few borders are settled, and each task then repairs its own turns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdictkit.llm.wordhash import whole_texts
 from verdictkit.session import saved_table
 
 ROLES = ["system", "user", "assistant"]
@@ -132,66 +133,85 @@ def _piece(text: str, role: int, before: int, merged: bool, ends: bool) -> str:
     return head + text + ("<|end|>\n" if ends else "")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, list[dict]]]:
+    """``part, conv_id`` and rows of one stretch after the other, from rows in that order."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (part, conv), members in groupby(rows, key=lambda r: (r["part"], r["conv_id"])):
+        yield part, conv, list(members)
+
+
+def _part_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The costs of the first and the last stretch of each part."""
+    for part, stretches in groupby(_stretches(batches), key=lambda s: s[0]):
+        first = last = next(stretches)
+        head = sum(stretch_costs([_code(r["role"]) for r in first[2]]), [])
+        for last in stretches:
+            pass
+        tail = head if last is first else sum(stretch_costs([_code(r["role"]) for r in last[2]]), [])
+        yield pa.RecordBatch.from_pylist([{"part": part, "first": str(first[1]), "last": str(last[1]), "head": head, "tail": tail}], schema=pa.schema([
+            ("part", pa.int32()), ("first", pa.string()), ("last", pa.string()), ("head", pa.list_(pa.int64())), ("tail", pa.list_(pa.int64())),
+        ]))
+
+
+_REPAIRED = pa.schema([
+    ("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("new_role", pa.string()),
+    ("action", pa.string()), ("inserted", pa.int32()), ("rendered", pa.string()),
+])
+
+
+def _repaired(rows: list[dict], state: int, last: int | None, ends: bool) -> Iterator[dict]:
+    """The repaired turns of a stretch that starts after ``state`` and has the given last role, if any."""
+    codes = [_code(r["role"]) for r in rows]
+    for at, (row, code, role) in enumerate(zip(rows, codes, repair(codes, state, last), strict=True)):
+        merged = _step_cost(code, state, role)[1]
+        yield {
+            "conv_id": row["conv_id"], "turn": row["turn"], "role": row["role"], "new_role": ROLES[role],
+            "action": "merge" if merged else "keep" if role == code else "relabel",
+            "inserted": 0 if merged else len(_BETWEEN[state, role]),
+            "rendered": _piece(row["text"] or "", role, state, merged, ends and at == len(rows) - 1),
+        }
+        state = role
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """Repaired role and rendered text of every turn of ``conv_id, turn, role, text``.
 
     Returns ``conv_id, turn, role, new_role, action, inserted, rendered``:
     ``action`` is keep, merge or relabel, ``inserted`` the number of empty turns
     put in front.  A conversation's ``rendered`` texts, joined in order of
-    ``turn``, are the repaired conversation; a long one never has to be in one
-    task.  Unknown and null roles are given the role that fits; null texts are
-    empty; rows without a conversation id are one conversation; rows that repeat
-    a turn number follow each other.  Other input columns are ignored.
+    ``turn``, are the repaired conversation; a long one is spread over many
+    parts, and a task holds one part of one conversation at a time.  Unknown and
+    null roles are given the role that fits; null texts are empty; turns without
+    a number come first; rows without a conversation id are one conversation;
+    rows that repeat a turn number follow each other.  An empty table gives no
+    rows; other input columns are ignored.
     """
     parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["conv_id", "turn", "tie"]
-    placed = turns.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("tie"))
+    placed = whole_texts(turns).select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("tie"))
     placed = saved_table(placed.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "turns")
-
-    def stretches(table: pa.Table) -> list[tuple[int | None, list[dict]]]:
-        return [(conv, list(rows)) for conv, rows in groupby(table.sort_by([(c, "ascending") for c in order]).to_pylist(), key=lambda r: r["conv_id"])]
-
-    def summed(key: tuple, table: pa.Table) -> pa.Table:
-        # Nulls sort last here and first in the range order; both ends are found by what the part holds.
-        convs = stretches(table)
-        convs = [c for c in convs if c[0] is None] + [c for c in convs if c[0] is not None]
-        costs = [sum(stretch_costs([_code(r["role"]) for r in rows]), []) for _, rows in (convs[0], convs[-1])]
-        return pa.table({
-            "part": pa.array([key[0].as_py()], pa.int32()), "first": pa.array([str(convs[0][0])]), "last": pa.array([str(convs[-1][0])]),
-            "head": pa.array([costs[0]], pa.list_(pa.int64())), "tail": pa.array([costs[1]], pa.list_(pa.int64())),
-        })
+    in_order = lambda rows: rows.repartition(parts, "part").sortWithinPartitions("part", *order)
 
     # One row for each part of the table comes to the driver.
-    edges = placed.select("part", "role", *order).groupBy("part").applyInArrow(
-        summed, "part int, first string, last string, head array<long>, tail array<long>"
+    edges = in_order(placed.select("part", "role", *order)).mapInArrow(
+        _part_edges, "part int, first string, last string, head array<long>, tail array<long>"
     ).collect()
     square = lambda flat: [flat[i : i + 4] for i in range(0, 16, 4)]
     borders = _borders([row.asDict() | {"head": square(row["head"]), "tail": square(row["tail"])} for row in edges])
 
-    def repaired(key: tuple, table: pa.Table) -> pa.Table:
-        first_state, last_role, goes_on = borders[key[0].as_py()]
-        convs = stretches(table)
-        convs = [c for c in convs if c[0] is None] + [c for c in convs if c[0] is not None]
-        out: list[dict] = []
-        for i, (_, rows) in enumerate(convs):
-            final = i == len(convs) - 1
-            state = first_state if i == 0 else START
-            codes = [_code(r["role"]) for r in rows]
-            for at, (row, code, role) in enumerate(zip(rows, codes, repair(codes, state, last_role if final else None), strict=True)):
-                merged = _step_cost(code, state, role)[1]
-                ends = at == len(rows) - 1 and not (final and goes_on)
-                out.append({
-                    "conv_id": row["conv_id"], "turn": row["turn"], "role": row["role"], "new_role": ROLES[role],
-                    "action": "merge" if merged else "keep" if role == code else "relabel",
-                    "inserted": 0 if merged else len(_BETWEEN[state, role]),
-                    "rendered": _piece(row["text"] or "", role, state, merged, ends),
-                })
-                state = role
-        return pa.Table.from_pylist(out, schema=pa.schema([
-            ("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("new_role", pa.string()),
-            ("action", pa.string()), ("inserted", pa.int32()), ("rendered", pa.string()),
-        ]))
+    def repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, stretches in groupby(_stretches(batches), key=lambda s: s[0]):
+            state, last_role, goes_on = borders[part]
+            _, _, rows = next(stretches)
+            for _, _, following in stretches:
+                yield from batched(_repaired(rows, state, None, True))
+                rows, state = following, START
+            yield from batched(_repaired(rows, state, last_role, not goes_on))
+
+    def batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(rows, 1000)):
+            yield pa.RecordBatch.from_pylist(some, schema=_REPAIRED)
 
-    return placed.groupBy("part").applyInArrow(
+    return in_order(placed).mapInArrow(
         repaired, "conv_id long, turn long, role string, new_role string, action string, inserted int, rendered string"
     )
