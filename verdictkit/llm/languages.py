@@ -21,7 +21,7 @@ PROFILE = 400  # n-grams in a profile
 UNKNOWN = "und"
 
 _FLUSH = 4_000_000  # n-grams counted together in a task
-_LETTER = np.array([chr(c).isalpha() for c in range(0x20000)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 _PREDICTED = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
@@ -33,7 +33,7 @@ def letter_grams(body: np.ndarray) -> np.ndarray:
     """
     text = body.tobytes().decode("utf-8", "replace").lower()
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    letter = _LETTER[np.minimum(codes, len(_LETTER) - 1)]
+    letter = _LETTER[codes]
     if not letter.any():
         return np.zeros(0, np.int64)
     padded = np.zeros(len(codes) + 2, np.int64)

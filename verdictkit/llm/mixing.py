@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from verdictkit.session import saved_table
 
+MAX_BROADCAST = 100_000  # rows of a table with one row for each source
 _CELLS = 4096  # cells of the sample order on each of its two levels
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,8 +61,9 @@ def _place(id_col: str, seed: int) -> Column:
 
 
 def _table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
-    """A small table with one row for each source, ready to broadcast."""
-    return F.broadcast(spark.createDataFrame(rows, f"of string, {columns}"))
+    """A table with one row for each source, which is broadcast unless there are very many."""
+    table = spark.createDataFrame(rows, f"of string, {columns}")
+    return F.broadcast(table) if len(rows) <= MAX_BROADCAST else table
 
 
 def _of_source() -> Column:
@@ -101,7 +103,8 @@ def mixing_rates(sized: DataFrame, cycle: Sequence[float], share: float, max_epo
     inside = sized.join(chosen, _of_source() & (cell == F.col("chosen"))).withColumn("cell", F.col("place") % _CELLS)
     below = dict.fromkeys(sizes, 0)
     for s, (last, before, size) in _passed(inside, left).items():
-        below[s] = first[s][0] * _CELLS + last + int(left[s] - before > size / 2)
+        if wanted[s] > 0:  # else documents without words would be taken once more
+            below[s] = first[s][0] * _CELLS + last + int(left[s] - before > size / 2)
     rows = [(s, sizes[s], targets[s], whole[s], below[s]) for s in sizes]
     return _table(sized.sparkSession, rows, "source_size long, target double, whole int, below long")
 
