@@ -49,6 +49,23 @@ def test_score_comments_laws(spark, sf001, test_rows):
     assert again == sorted((r["id"], r["prob_toxic"]) for r in rows)
 
 
+def test_comparison_of_a_sample(spark, sf0001, test_rows):
+    whole, sample = (tr.labelled_examples(spark, sf0001, fraction).select("id", "split") for fraction in (1.0, 0.5))
+    assert 0.35 < sample.count() / whole.count() < 0.65 and sample.subtract(whole).count() == 0
+    board = tr.compare_classifiers(spark, sf0001, fraction=0.5).collect()
+    n_test = sample.where("split = 'test'").count()
+    assert len(board) == 3 and all(r["tn"] + r["fp"] + r["fn"] + r["tp"] == n_test for r in board)
+
+
+def test_changed_comments_need_a_new_model(spark, sf0001, scratch_dir):
+    comments = spark.read.parquet(f"{sf0001}/labelled_comments.parquet")
+    keys = [tr._key(spark, sf0001, "best")]
+    for rows in (comments, comments.limit(50)):
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/labelled_comments.parquet")
+        keys.append(tr._key(spark, scratch_dir, "best"))
+    assert keys[0] == keys[1] != keys[2]
+
+
 def test_save_load_identical(spark, sf001, test_rows):
     rows = tr.model_save_load(spark, sf001).collect()
     assert len(rows) == test_rows

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_connection
+from verdictkit.functions import instant
 from verdictkit.operators import feed as fd
+from verdictkit.operators.verdicts import encode_rule_verdicts, rule_verdicts
 from verdictkit.plans import verdict_log as vl
 from verdictkit.sources import logs
+from verdictkit.sources.topics import FolderTopic
 
 CASES = [
     (vl.verdict_fields, vl.VERDICT_FIELDS_SQL),
@@ -94,9 +97,8 @@ def test_feed_size_is_checked(spark, sf001):
             vl.latest_results_feed(spark, sf001, n=bad)
 
 
-def test_history_splits_hot_item_across_slices(spark):
-    """A content item holding most rows is cut into many slices; flips across
-    slice boundaries still count once.  The rows are made up for the test."""
+def test_history_counts_flips_within_and_between_hours(spark):
+    """The rows are made up; one content item holds most of them."""
     import datetime as dt
     import random
 
@@ -109,13 +111,13 @@ def test_history_splits_hot_item_across_slices(spark):
         cid = "hot" if i % 5 else f"c{i % 3}"
         dec = rnd.choice([0, 1, None])
         pred = rnd.choice([0, 1, None])
-        rows.append((cid, "gbt", base + dt.timedelta(seconds=i // 2), i % 3, i, pred, dec))
+        rows.append((cid, "gbt", base + dt.timedelta(minutes=i // 2), i % 3, i, pred, dec))
     rows.append((None, "gbt", base, 0, 999, 1, 1))
     rows.append(("hot", None, base, 0, 1000, 1, None))
     schema = ("content_id string, model_version string, kafka_timestamp timestamp, "
               "partition int, offset long, prediction int, decision int")
     got = {(r["content_id"], r["model_version"]): r for r in
-           verdict_history(spark.createDataFrame(rows, schema), partitions=16).collect()}
+           verdict_history(spark.createDataFrame(rows, schema)).collect()}
 
     expect = {}
     for cid, mv, ts, part, off, pred, dec in sorted(
@@ -175,3 +177,20 @@ def test_tail_offsets_and_unknown_topic(spark, scratch_dir):
     assert logs.tail_offsets("results", {1: 3, 0: 99}, 20) == '{"results": {"0": 80, "1": 0}}'
     missing = logs.read_log(spark, os.path.join(scratch_dir, "no-such-topic"))
     assert missing.isEmpty() and fd.latest_results(missing).isEmpty()
+
+
+def test_encoded_rule_verdict(spark):
+    # Made-up verdict with a null text, which is left out.
+    event = spark.createDataFrame([("e", "2026-05-04T10:00:00Z", "c_1", None)], "event_id string, created_at string, content_id string, text string")
+    (row,) = encode_rule_verdicts(rule_verdicts(event, instant("2026-05-04T10:00:01.250Z"))).collect()
+    assert tuple(row) == ("c_1", (
+        '{"event_id":"e","created_at":"2026-05-04T10:00:00Z","content_id":"c_1","prediction":0,"model_version":"rules_v0",'
+        '"processed_at":"2026-05-04T10:00:01.250Z","latency_ms":1000}'
+    ))
+
+
+def test_feed_of_a_topic_equals_that_of_its_log(spark, sf001, scratch_dir):
+    topic = FolderTopic(f"{scratch_dir}/verdicts")
+    topic.append(spark.read.parquet(f"{sf001}/verdict_log.parquet"))
+    assert fd.latest_of_topic(spark, topic).collect() == vl.latest_results_feed(spark, sf001).collect()
+    assert fd.latest_of_topic(spark, FolderTopic(f"{scratch_dir}/none")).count() == 0

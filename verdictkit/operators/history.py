@@ -1,90 +1,21 @@
 """Verdict history per content item: how many verdicts it received and how
 often its decision flipped, in log order.
 
-Counting flips needs each verdict's predecessor.  A window partitioned by
-content item would put a content item with a third of the log into one task,
-so the records are range-partitioned by (content, scorer, log order) instead:
-every partition holds a contiguous slice of the order, a hot content item
-spreads over many slices, and each slice is summarised on its own (count,
-internal flips, first and last decision).  The slice summaries, at most one
-row per (group, partition), are then chained in order to add the flips that
-happen across slice boundaries.
+Counting flips needs each verdict's predecessor.  It is looked up within an hour
+of a content item, so that an item with a third of the log is spread over many
+tasks.  The hours, one row each, are then strung together to add the flips
+between them.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The slice summariser runs in Python workers; shipping this module's code by
-# value lets it run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ORDER = ("kafka_timestamp", "partition", "offset", "v")
-
 
-def _slice_schema(content_type: T.DataType, scorer_type: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField("content_id", content_type, True),
-        T.StructField("model_version", scorer_type, True),
-        T.StructField("first_ts", T.TimestampType(), True),
-        T.StructField("first_partition", T.LongType(), True),
-        T.StructField("first_offset", T.LongType(), True),
-        T.StructField("first_v", T.IntegerType(), True),
-        T.StructField("last_ts", T.TimestampType(), True),
-        T.StructField("last_v", T.IntegerType(), True),
-        T.StructField("n", T.LongType(), True),
-        T.StructField("flagged", T.LongType(), True),
-        T.StructField("changes", T.LongType(), True),
-    ])
+from verdictkit.functions import utc_hour
 
 
-def _summarise_slices(batches):
-    """One row per (content, scorer) present in this sorted slice."""
-    acc: dict = {}
-    order: list = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        for key, sub in pdf.groupby(["content_id", "model_version"], sort=False, dropna=False):
-            key = tuple(None if pd.isna(k) else k for k in key)
-            v = sub["v"].to_numpy(dtype=np.int64)
-            inner = int(np.count_nonzero(v[1:] != v[:-1]))
-            st = acc.get(key)
-            if st is None:
-                acc[key] = st = {
-                    "first_ts": sub["kafka_timestamp"].iloc[0],
-                    "first_partition": int(sub["partition"].iloc[0]),
-                    "first_offset": int(sub["offset"].iloc[0]),
-                    "first_v": int(v[0]), "n": 0, "flagged": 0, "changes": 0,
-                }
-                order.append(key)
-            elif st["last_v"] != int(v[0]):
-                st["changes"] += 1
-            st["changes"] += inner
-            st["n"] += len(v)
-            st["flagged"] += int(np.count_nonzero(v == 1))
-            st["last_ts"] = sub["kafka_timestamp"].iloc[-1]
-            st["last_v"] = int(v[-1])
-    out = pd.DataFrame({
-        "content_id": [k[0] for k in order],
-        "model_version": [k[1] for k in order],
-        **{c: [acc[k][c] for k in order] for c in (
-            "first_ts", "first_partition", "first_offset", "first_v", "last_ts", "last_v",
-            "n", "flagged", "changes")},
-    })
-    for c in ("content_id", "model_version"):
-        out[c] = out[c].where(out[c].notna(), None)
-    yield out
-
-
-def verdict_history(fields: DataFrame, partitions: int | None = None) -> DataFrame:
+def verdict_history(fields: DataFrame) -> DataFrame:
     """Per (content_id, model_version): verdicts, flagged verdicts, decision
     changes between consecutive verdicts, first and last decision and time.
 
@@ -92,40 +23,25 @@ def verdict_history(fields: DataFrame, partitions: int | None = None) -> DataFra
     ``prediction``.  Log order is (record time, partition, offset); records
     without a content id, time or decision are left out.
     """
-    n_parts = partitions or int(fields.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = fields.select(
-        "content_id", "model_version", "kafka_timestamp",
-        F.col("partition").cast("long").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
-        F.coalesce(F.col("decision"), F.col("prediction")).cast("int").alias("v"),
-    ).where(
-        F.col("content_id").isNotNull() & F.col("kafka_timestamp").isNotNull()
-        & F.col("v").isNotNull()
-    )
-    keys = ("content_id", "model_version", *_ORDER)
-    schema = _slice_schema(fields.schema["content_id"].dataType,
-                           fields.schema["model_version"].dataType)
-    slices = (
-        rows.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .mapInPandas(_summarise_slices, schema)
-    )
-    w = Window.partitionBy("content_id", "model_version").orderBy(
-        "first_ts", "first_partition", "first_offset", "first_v")
-    chained = slices.withColumn(
-        "boundary",
-        F.when(F.lag("last_v").over(w) != F.col("first_v"), F.lit(1)).otherwise(F.lit(0)),
+    item = ["content_id", "model_version"]
+    decision = F.coalesce("decision", "prediction").cast("int")
+    rows = fields.select(*item, utc_hour("kafka_timestamp").alias("hour"), F.struct(
+        "kafka_timestamp", "partition", "offset", decision.alias("decision")
+    ).alias("verdict")).where("content_id is not null and hour is not null and verdict.decision is not null")
+
+    flips = lambda before, now: F.coalesce((before != now).cast("long"), F.lit(0))
+    within = Window.partitionBy(*item, "hour").orderBy("verdict")
+    flipped = flips(F.lag("verdict.decision").over(within), F.col("verdict.decision"))
+    hours = rows.withColumn("flips", flipped).groupBy(*item, "hour").agg(
+        F.count("*").alias("verdicts"), F.count_if(F.col("verdict.decision") == 1).alias("flagged"), F.sum("flips").alias("flips"),
+        F.min("verdict").alias("first"), F.max("verdict").alias("last"),
     )
-    first = F.min(F.struct("first_ts", "first_partition", "first_offset", "first_v"))
-    last = F.max(F.struct("first_ts", "first_partition", "first_offset", "first_v",
-                          "last_ts", "last_v"))
-    return chained.groupBy("content_id", "model_version").agg(
-        F.sum("n").alias("verdicts"),
-        F.sum("flagged").alias("flagged"),
-        (F.sum("changes") + F.sum("boundary")).alias("decision_changes"),
-        first.alias("f"), last.alias("l"),
+    between = flips(F.lag("last.decision").over(Window.partitionBy(*item).orderBy("hour")), F.col("first.decision"))
+    return hours.withColumn("flips", F.col("flips") + between).groupBy(*item).agg(
+        F.sum("verdicts").alias("verdicts"), F.sum("flagged").alias("flagged"), F.sum("flips").alias("decision_changes"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
     ).select(
-        "content_id", "model_version", "verdicts", "flagged", "decision_changes",
-        F.col("f.first_v").alias("first_decision"), F.col("l.last_v").alias("last_decision"),
-        F.col("f.first_ts").alias("first_seen"), F.col("l.last_ts").alias("last_seen"),
+        *item, "verdicts", "flagged", "decision_changes", F.col("first.decision").alias("first_decision"),
+        F.col("last.decision").alias("last_decision"), F.col("first.kafka_timestamp").alias("first_seen"),
+        F.col("last.kafka_timestamp").alias("last_seen"),
     )
