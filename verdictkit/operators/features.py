@@ -19,6 +19,10 @@ from verdictkit.session import saved_table
 TOKEN_PATTERN = r"\W+"
 
 
+class EmptyVocabulary(ValueError):
+    """No term occurs in enough documents to build features from."""
+
+
 def tokenize(examples: DataFrame, text: str = "comment_text") -> DataFrame:
     """Add ``tokens``: lower-cased words split on runs of non-word characters."""
     return examples.withColumn("tokens", word_tokens(text))
@@ -132,7 +136,7 @@ def vocabulary_model(
     """
     terms = [r["term"] for r in vocab.orderBy("rank").select("term").collect()]
     if not terms:
-        raise ValueError("the vocabulary is empty: no term reaches the minimum document count")
+        raise EmptyVocabulary("the vocabulary is empty: no term reaches the minimum document count")
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 

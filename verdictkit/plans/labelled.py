@@ -17,6 +17,7 @@ from verdictkit.operators import features as ft
 from verdictkit.operators import labels as lb
 from verdictkit.operators import metrics as mt
 from verdictkit.operators import monitoring as mon
+from verdictkit.operators import rule_words as rw
 from verdictkit.plans.common import duck_rule, load
 from verdictkit.session import work_dir
 from verdictkit.sources import csv as csvio
@@ -227,6 +228,11 @@ FROM per, tot
 """
 
 
+def extend_keyword_rules(spark: SparkSession, data_dir: str, min_hits: int = 5, min_precision: float = 0.8) -> DataFrame:
+    """Words to add to the keyword rule, best first, with what each would catch."""
+    return rw.extend_rule(examples(spark, data_dir), min_hits=min_hits, min_precision=min_precision)
+
+
 def rule_confusion_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword rule evaluated as a classifier against the binary labels."""
     scored = examples(spark, data_dir).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdictkit.config import RULE_MODEL_VERSION, TUNED_MODEL_VERSION, VERDICT_TOPIC
 from verdictkit.functions import instant
+from verdictkit.operators import backlog as bl
 from verdictkit.operators import events as ev
 from verdictkit.operators import models as md
 from verdictkit.operators import reconcile as rc
@@ -46,6 +47,28 @@ FROM due FULL JOIN done USING (model_version, event_id)
 """
 
 
+def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that arrived, were scored and still waited, per scorer and minute."""
+    return bl.scoring_backlog(reconcile_scoring(spark, data_dir))
+
+
+SCORING_BACKLOG_SQL = f"""
+WITH matched AS ({RECONCILE_SCORING_SQL}),
+handled AS (SELECT * FROM matched WHERE first_delivery IS NOT NULL AND first_verdict IS NOT NULL),
+ends AS (
+  SELECT model_version, date_trunc('minute', first_delivery) AS minute, 1 AS arrived, 0 AS scored FROM handled
+  UNION ALL SELECT model_version, date_trunc('minute', first_verdict), 0, 1 FROM handled
+),
+minutes AS (SELECT model_version, minute, sum(arrived) AS arrived, sum(scored) AS scored FROM ends GROUP BY ALL)
+SELECT m.model_version, minute, any_value(arrived)::BIGINT AS arrived, any_value(scored)::BIGINT AS scored,
+       count(h.event_id) AS waiting, min(h.first_delivery) AS oldest_delivery
+FROM minutes m LEFT JOIN handled h
+  ON h.model_version = m.model_version AND h.first_delivery < minute + INTERVAL 1 MINUTE
+ AND h.first_verdict >= minute + INTERVAL 1 MINUTE
+GROUP BY m.model_version, minute
+"""
+
+
 def backfill_missing_verdicts(
     spark: SparkSession, data_dir: str, sink: Topic | str | None = None, as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:

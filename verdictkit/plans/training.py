@@ -19,17 +19,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictkit.config import TUNED_MODEL_VERSION
+from verdictkit.config import DECISION_THRESHOLD, TUNED_MODEL_VERSION
 from verdictkit.functions import instant
 from verdictkit.operators import cross_validation as cv
 from verdictkit.operators import events as ev
 from verdictkit.operators import explain as ex
 from verdictkit.operators import flag_models as fm
+from verdictkit.operators import labelling as lg
 from verdictkit.operators import labels as lb
+from verdictkit.operators import learning_curve as lc
 from verdictkit.operators import models as md
+from verdictkit.operators import rollout as ro
 from verdictkit.operators import verdicts as vd
-from verdictkit.plans.common import DEFAULT_AS_OF, load
-from verdictkit.session import cut_lineage, work_dir
+from verdictkit.plans.common import DEFAULT_AS_OF, VERDICT_FIELDS_CTE, load
+from verdictkit.session import cut_lineage, saved_table, work_dir
 from verdictkit.sources import csv as csvio
 
 _SAVED: dict[tuple, str] = {}
@@ -232,3 +235,40 @@ def fit_flag_models(spark: SparkSession, data_dir: str, output: str | None = Non
     model = md.load_model(md.save_model(fm.fit_flag_models(train), f"{output}/model"))
     fm.flag_probabilities(model, test).write.mode("overwrite").parquet(f"{output}/scores")
     return fm.evaluate_flags(spark.read.parquet(f"{output}/scores"), train)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of logistic regression trained on 5% to 100% of the training comments."""
+    return lc.learning_curve(labelled_examples(spark, data_dir))
+
+
+def preview_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which decisions of the served model the comparison winner would change."""
+    fields = vd.verdict_fields(load(spark, data_dir, "verdict_log"))
+    return ro.preview_rollout(fields, md.load_model(_best_model_path(spark, data_dir)))
+
+
+def choose_comments_to_label(spark: SparkSession, data_dir: str, n: int = 1000, output: str | None = None) -> DataFrame:
+    """The ``n`` judged texts on which the served model is least sure.
+
+    Writes them to ``output`` (overwriting) as a CSV of labelled comments with
+    empty flags, which the training jobs can read once people have filled it in.
+    """
+    fields = vd.verdict_fields(load(spark, data_dir, "verdict_log"))
+    chosen = saved_table(lg.doubtful_texts(fields, load(spark, data_dir, "labelled_comments"), n), "doubtful-texts")
+    csvio.write_labelled_csv(lg.labelling_sheet(chosen), output or work_dir(spark, "to_label"))
+    return chosen
+
+
+CHOOSE_COMMENTS_TO_LABEL_SQL = f"""
+WITH {VERDICT_FIELDS_CTE},
+newest AS (
+  SELECT text AS comment_text, event_id, prob_toxic, abs(prob_toxic - {DECISION_THRESHOLD}::DOUBLE) AS doubt
+  FROM vfields
+  WHERE model_version = '{TUNED_MODEL_VERSION}' AND prob_toxic IS NOT NULL AND regexp_matches(lower(text), '[a-z0-9_]')
+  QUALIFY row_number() OVER (PARTITION BY text ORDER BY kafka_timestamp DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY doubt, comment_text) AS rank, comment_text, event_id, prob_toxic, doubt
+FROM newest ANTI JOIN labelled_comments USING (comment_text)
+ORDER BY rank LIMIT 1000
+"""
