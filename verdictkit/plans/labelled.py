@@ -270,14 +270,13 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.tokenize(examples(spark, data_dir)).select("id", "tokens")
 
 
-_DUCK_TOKENS = (
-    "list_filter(regexp_split_to_array(lower(comment_text), '[^A-Za-z0-9_]+'), "
-    "lambda x: x <> '')"
-)
+def _duck_tokens(text: str) -> str:
+    return f"list_filter(regexp_split_to_array(lower({text}), '[^A-Za-z0-9_]+'), lambda x: x <> '')"
+
 
 TOKENIZE_SQL = f"""
 WITH {CLEAN_CTE}
-SELECT id, {_DUCK_TOKENS} AS tokens FROM labelled
+SELECT id, {_duck_tokens('comment_text')} AS tokens FROM labelled
 """
 
 
@@ -287,15 +286,20 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
-_DUCK_FILTERED = f"list_filter({_DUCK_TOKENS}, lambda x: NOT list_contains({_STOP_LIST}, lower(x)))"
+
+
+def duck_filtered(text: str) -> str:
+    """DuckDB: the tokens of a text column without English stop words."""
+    return f"list_filter({_duck_tokens(text)}, lambda x: NOT list_contains({_STOP_LIST}, lower(x)))"
+
 
 REMOVE_STOP_WORDS_SQL = f"""
 WITH {CLEAN_CTE}
-SELECT id, {_DUCK_FILTERED} AS filtered FROM labelled
+SELECT id, {duck_filtered('comment_text')} AS filtered FROM labelled
 """
 
-_TRAIN_TERMS_CTE = f"""
-docs AS (SELECT row_number() OVER () AS doc, id, label, {_DUCK_FILTERED} AS filtered FROM split
+TRAIN_TERMS_CTE = f"""
+docs AS (SELECT row_number() OVER () AS doc, id, label, {duck_filtered('comment_text')} AS filtered FROM split
          WHERE split = 'train'),
 occ AS (SELECT doc, id, unnest(filtered) AS term FROM docs),
 stats AS (SELECT term, count(DISTINCT doc) AS doc_freq, count(*) AS total_count FROM occ GROUP BY term),
@@ -316,7 +320,7 @@ def vocabulary(spark: SparkSession, data_dir: str, min_docs: int = 5, size: int
 
 
 VOCABULARY_SQL = f"""
-WITH {CLEAN_CTE}, {_TRAIN_TERMS_CTE}
+WITH {CLEAN_CTE}, {TRAIN_TERMS_CTE}
 SELECT term, rank, doc_freq, total_count FROM vocab
 """
 
@@ -333,7 +337,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERM_COUNTS_SQL = f"""
-WITH {CLEAN_CTE}, {_TRAIN_TERMS_CTE}
+WITH {CLEAN_CTE}, {TRAIN_TERMS_CTE}
 SELECT id, term, count FROM counts
 """
 
@@ -345,7 +349,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IDF_WEIGHTS_SQL = f"""
-WITH {CLEAN_CTE}, {_TRAIN_TERMS_CTE}
+WITH {CLEAN_CTE}, {TRAIN_TERMS_CTE}
 SELECT term, doc_freq, idf FROM idf
 """
 
@@ -357,7 +361,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TFIDF_SQL = f"""
-WITH {CLEAN_CTE}, {_TRAIN_TERMS_CTE}
+WITH {CLEAN_CTE}, {TRAIN_TERMS_CTE}
 SELECT counts.id, counts.term, counts.count * idf.idf AS weight
 FROM counts JOIN idf USING (term)
 """
@@ -370,7 +374,7 @@ def corpus_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORPUS_TERM_STATS_SQL = f"""
 WITH {CLEAN_CTE},
-docs AS (SELECT row_number() OVER () AS doc, label, {_DUCK_FILTERED} AS filtered FROM labelled),
+docs AS (SELECT row_number() OVER () AS doc, label, {duck_filtered('comment_text')} AS filtered FROM labelled),
 occ AS (SELECT doc, label, unnest(filtered) AS term FROM docs)
 SELECT term, count(DISTINCT doc) AS documents,
        count(DISTINCT doc) FILTER (WHERE label = 1.0) AS toxic_documents,
