@@ -9,6 +9,7 @@ from verdictkit.functions import instant
 from verdictkit.operators import backlog as bl
 from verdictkit.operators import events as ev
 from verdictkit.operators import models as md
+from verdictkit.operators import outages as ou
 from verdictkit.operators import reconcile as rc
 from verdictkit.plans.common import DEFAULT_AS_OF, RAW_EVENTS_CTE, duck_decode, duck_field, load
 from verdictkit.plans.training import tuned_model_path
@@ -69,6 +70,24 @@ GROUP BY m.model_version, minute
 """
 
 
+def scorer_outages(spark: SparkSession, data_dir: str, min_events: int = 10) -> DataFrame:
+    """When each scorer was down, how many events it lost, and since when it works again."""
+    return ou.scorer_outages(reconcile_scoring(spark, data_dir), min_events)
+
+
+SCORER_OUTAGES_SQL = f"""
+WITH matched AS ({RECONCILE_SCORING_SQL}),
+ended AS (
+  SELECT *, min(CASE WHEN verdicts > 0 THEN first_delivery END) OVER (
+    PARTITION BY model_version ORDER BY first_delivery RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+  ) AS resumed_ts
+  FROM matched WHERE deliveries > 0
+)
+SELECT model_version, min(first_delivery) AS first_lost_ts, max(first_delivery) AS last_lost_ts, resumed_ts, count(*) AS lost_events
+FROM ended WHERE verdicts = 0 GROUP BY model_version, resumed_ts HAVING count(*) >= 10
+"""
+
+
 def backfill_missing_verdicts(
     spark: SparkSession, data_dir: str, sink: Topic | str | None = None, as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
