@@ -43,7 +43,7 @@ def learning_curve(
             model = md.fit_candidate(classifier, features) if 0 < toxic < count else None
         finally:
             features.release()
-        found = md.evaluate(model, test, classifier).first() if model else None
+        found = md.evaluate({classifier: model}, test).first() if model else None
         return (fraction, count, toxic, terms, *(found[m] if found else None for m in ("auc", "precision", "recall", "f1")))
 
     points = md.in_parallel([lambda f=f: point(float(f)) for f in fractions], parallelism)

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -28,6 +29,7 @@ from verdictkit.config import DECISION_THRESHOLD, SEED
 from verdictkit.operators import features as ft
 from verdictkit.operators import metrics as mt
 from verdictkit.operators.labels import class_balance
+from verdictkit.session import saved_table
 
 # Candidate classifiers of the comparison, in candidate order.
 CANDIDATES = ("logistic", "random_forest", "gbt")
@@ -132,10 +134,21 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = DECISION_THR
     )
 
 
-def evaluate(model: PipelineModel, test: DataFrame, name: str) -> DataFrame:
-    """One evaluation row for ``model`` on the labelled ``test`` rows."""
-    scored = score(model, test.select("comment_text", "label")).withColumn("model", F.lit(name))
-    return mt.evaluation_rows(scored)
+def _saved_scores(models: Mapping[str, PipelineModel], test: DataFrame) -> DataFrame:
+    """``model, label, prob_toxic, prediction`` of the ``test`` rows, scored once by each model.
+
+    Measures read the scores several times, so they are kept as a table.
+    """
+    scored = [
+        score(model, test.select("comment_text", "label")).select(F.lit(name).alias("model"), "label", "prob_toxic", "prediction")
+        for name, model in models.items()
+    ]
+    return saved_table(reduce(DataFrame.unionByName, scored), "test-scores")
+
+
+def evaluate(models: Mapping[str, PipelineModel], test: DataFrame) -> DataFrame:
+    """One evaluation row for each named model on the labelled ``test`` rows."""
+    return mt.evaluation_rows(_saved_scores(models, test))
 
 
 def fit_candidate(name: str, feats: FeatureSet, **params) -> PipelineModel:
@@ -176,11 +189,7 @@ def compare_classifiers(
         fitted = dict(zip(candidates, fits))
     finally:
         feats.release()
-    rows = None
-    for n in candidates:
-        ev = evaluate(fitted[n], test, n)
-        rows = ev if rows is None else rows.unionByName(ev)
-    board = mt.leaderboard(rows, order=candidates)
+    board = mt.leaderboard(evaluate(fitted, test), order=candidates)
     board_rows = board.collect()
     ordered = examples.sparkSession.createDataFrame(board_rows, board.schema)
     best = next(r["model"] for r in board_rows if r["rank"] == 1)
@@ -222,8 +231,7 @@ def tune_boosted_trees(
     def validation_auc(p: dict) -> float | None:
         m = fit_candidate("gbt", feats, maxDepth=p["max_depth"], maxIter=p["max_iter"],
                           stepSize=p["step_size"])
-        scored = score(m, valid.select("comment_text", "label")).withColumn("model", F.lit("gbt"))
-        return mt.roc_auc(scored).first()["auc"]
+        return mt.roc_auc(_saved_scores({"gbt": m}, valid)).first()["auc"]
 
     try:
         aucs = in_parallel([lambda p=p: validation_auc(p) for p in points], parallelism)
@@ -243,7 +251,7 @@ def tune_boosted_trees(
                               maxIter=win["max_iter"], stepSize=win["step_size"])
     finally:
         refit_feats.release()
-    report = evaluate(model, test, "gbt").select(
+    report = evaluate({"gbt": model}, test).select(
         F.lit(win["max_depth"]).alias("max_depth"), F.lit(win["max_iter"]).alias("max_iter"),
         F.lit(float(win["step_size"])).alias("step_size"),
         "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp",

@@ -90,7 +90,7 @@ def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     examples = labelled_examples(spark, data_dir)
     model = _fitted(examples.where(F.col("split") == "train"), name)
     _SAVED[_key(spark, data_dir, name)] = md.save_model(model, work_dir(spark, f"{name}_model"))
-    return md.evaluate(model, examples.where(F.col("split") == "test"), name).select(
+    return md.evaluate({name: model}, examples.where(F.col("split") == "test")).select(
         *EVALUATION_COLUMNS,
     )
 
