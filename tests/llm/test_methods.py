@@ -102,6 +102,15 @@ def test_crowded_regions_keep_links_and_grow_in_proportion(spark, monkeypatch):
     assert cells[4000] < 5 * cells[1000]
 
 
+def test_crowded_texts_keep_every_link_at_the_threshold(spark, monkeypatch):
+    # Made-up texts that share 88 of 100 words; one more common word links two of them, with a similarity of 89 / 111.
+    monkeypatch.setattr(near_duplicates, "CROWD", 8)
+    template = " ".join(f"t{j}" for j in range(88))
+    rows = [(i, f"{template} p{i // 2} " + " ".join(f"n{i}w{j}" for j in range(11))) for i in range(300)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_packing_gives_back_every_token(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     some = docs.limit(200)

@@ -9,12 +9,12 @@ once in 20 million times.
 
 First every class is compared with the most central one of each such region,
 which joins up an original and its copies however many there are.  Then
-neighbours that are not connected yet are compared with each other.  Where more
-than ``CROWD`` classes share a prefix, it is made longer, value by value, until
-fewer do.  So texts that merely share a template cost no more for each text when
-there are more of them.  A region that is still crowded at full depth is
-compared with a sample of its own classes.  Only links leave a task, never
-candidate pairs.
+neighbours that are not connected yet are compared with each other.  Classes of
+regions with more than ``CROWD`` of them, such as texts that share a template,
+meet by their rare shingles instead: with all shingles in one fixed order,
+similar sets have one in common among the first fifth of each.  With rare
+shingles first, a shared template brings no texts together, and no similar pair
+is left out whatever the order.  Only links leave a task, never candidate pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from verdictkit.llm.wordhash import mix, shingles, utf8_rows, whole_texts, word_
 from verdictkit.session import saved_table
 
 TREES = 32
-CROWD = 256  # classes of a region that are all compared with each other
-DEEPER = 8  # values by which the prefix of a crowded region may grow
+CROWD = 256  # classes that are compared with each other in one piece
+BINS = 1 << 20  # in which shingles are counted to tell rare from common ones
 
 _HASHES = 4 * TREES
 _rng = np.random.default_rng(99)
@@ -84,15 +84,9 @@ def _set_reader(words: int):
     return shingle_set
 
 
-def _regions(nodes: DataFrame, *carry: str) -> DataFrame:
-    """``bucket, id``: the region of each class in each order, by its first four values."""
-    rows = nodes.select("id", *carry, F.posexplode("keys").alias("tree", "key"))
-    return rows.select(F.xxhash64("tree", "key").alias("bucket"), "id", *carry, *(["tree"] if carry else []))
-
-
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, id`` for the regions that hold more than one class."""
-    rows = _regions(nodes)
+    """``bucket, id`` for the regions, by the first four values of an order, that hold more than one class."""
+    rows = nodes.select("id", F.posexplode("keys").alias("tree", "key")).select(F.xxhash64("tree", "key").alias("bucket"), "id")
     return rows.join(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
 
 
@@ -126,49 +120,74 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
     return pairs.join(first, "a").join(second, "b").where(100 * common >= per_cent * union).select("a", "b")
 
 
-def _longer_prefixes() -> Column:
-    """The regions of a class in an order, by ever longer prefixes.
+def _list_rows(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """The values of each row of an array column."""
+    ends, values = np.asarray(lists.offsets), np.asarray(lists.values)
+    return (values[ends[i] : ends[i + 1]] for i in range(len(lists)))
+
+
+def _bin(found: np.ndarray) -> np.ndarray:
+    return found & (BINS - 1)
+
 
-    After its own four values, an order goes on with those that other orders
-    start with.
+def _bin_counts(sets: DataFrame) -> np.ndarray:
+    """About how many of the sets have a shingle of each bin.
+
+    Bins that a task sees once count as empty there, which keeps the table small.
     """
-    following = [F.get("keys", (F.col("tree") + step) % TREES) for step in (5, 18)]
-    found = []
-    for depth in range(1, DEEPER + 1):
-        whole, more = divmod(depth, 4)
-        values = following[:whole] + ([F.shiftrightunsigned(following[whole], 64 - 16 * more)] if more else [])
-        found.append(F.xxhash64("bucket", F.lit(depth), *values))
-    return F.array(*found)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(BINS, np.int64)
+        for batch in batches:
+            for found in _list_rows(batch.column(0)):
+                seen[_bin(found)] += 1
+        often = np.flatnonzero(seen > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(seen[often])], ["bin", "n"])
 
-def _sized(members: DataFrame, region: str) -> DataFrame:
-    """``region, n`` for regions with classes that are not connected yet."""
-    return members.groupBy(region).agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").drop("lo", "hi")
+    table = sets.select("shingles").mapInArrow(counted, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BINS, np.int64)
+    counts[table["bin"].to_numpy()] = table["n"].to_numpy()
+    return counts
 
 
-def _cells(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``cell, id, root``: sets of neighbours, of which those with different roots are to be compared."""
-    # The one pair of a region of two was compared when one of them was the centre.
-    sizes = saved_table(_sized(shared, "bucket").where("n > 2"), "open-regions")
-    small = shared.join(sizes.where(F.col("n") <= CROWD), "bucket").select(F.col("bucket").alias("cell"), "id", "root")
-
-    crowded = shared.join(sizes.where(F.col("n") > CROWD).select("bucket"), "bucket")
-    signed = _regions(nodes, "keys").join(sizes.where(F.col("n") > CROWD).select("bucket"), "bucket", "left_semi")
-    deeper = signed.select("bucket", "id", F.posexplode(_longer_prefixes()).alias("depth", "region"))
-    deeper = saved_table(deeper.join(crowded, ["bucket", "id"]), "longer-prefixes")
-    # The first prefix that few enough share, else the longest one.
-    # Counts are written first, so that Spark may split a crowded region in the join.
-    rated = deeper.join(saved_table(deeper.groupBy("region").count(), "region-sizes"), "region")
-    fits = F.col("count") <= CROWD
-    best = F.min(F.struct(~fits, F.when(fits, F.col("depth")).otherwise(-F.col("depth")), F.col("region").alias("region")))
-    placed = saved_table(rated.groupBy("bucket", "id", "root").agg(best["region"].alias("region")), "regions")
-    placed = placed.join(saved_table(_sized(placed, "region"), "region-sizes"), "region")
-
-    blocks, place = F.ceil(F.col("n") / CROWD), F.xxhash64("id")
-    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    in_sample = (blocks > 1) & (F.pmod(place, F.col("n")) < CROWD)
-    met = placed.select("region", "id", "root", F.explode(F.when(in_sample, every).otherwise(F.array(F.pmod(place, blocks)))).alias("block"))
-    return small.unionByName(met.select(F.xxhash64("region", "block").alias("cell"), "id", "root"))
+def _rare_shingles(counts: np.ndarray, threshold: float):
+    """A column function: the first shingles of a set, rare ones first; similar sets share one of them."""
+    per_cent = round(100 * threshold)
+
+    @F.arrow_udf(T.ArrayType(_LONG))
+    def rare(sets: pa.Array) -> pa.Array:
+        first = []
+        for found in _list_rows(sets):
+            least_common = -(-per_cent * len(found) // 100)
+            first.append(found[np.lexsort((found, counts[_bin(found)]))[: len(found) - least_common + 1]])
+        return pa.array(first, pa.list_(pa.int64()))
+
+    return rare
+
+
+def _open_cells(members: DataFrame) -> DataFrame:
+    """``cell, id, root``: cells of bounded size in which all classes of a ``bucket`` with different roots meet.
+
+    Classes of the most frequent root of a bucket need not meet each other.  So
+    a large bucket is cut into blocks, and so are its other classes; each block
+    meets each block of the others.
+    """
+    by_root = members.groupBy("bucket", "root").count()
+    sizes = by_root.groupBy("bucket").agg(F.sum("count").alias("n"), F.max(F.struct("count", "root")).alias("main"))
+    sizes = saved_table(sizes.where("n > main.count").select("bucket", "n", "main"), "bucket-sizes")
+    blocks, other_blocks = (F.ceil(n / CROWD) for n in (F.col("n"), F.col("n") - F.col("main.count")))
+    place = F.xxhash64("id")
+
+    def pairs(rows: Column, columns: Column) -> Column:
+        return F.flatten(F.transform(rows, lambda r: F.transform(columns, lambda c: F.xxhash64("bucket", r, c))))
+
+    def every(n: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), n - 1)
+
+    own, own_other = F.array(F.pmod(place, blocks)), F.array(F.pmod(place, other_blocks))
+    met = pairs(own, every(other_blocks))
+    met = F.when(F.col("root") == F.col("main.root"), met).otherwise(F.array_union(met, pairs(every(blocks), own_other)))
+    return members.join(sizes, "bucket").select(F.explode(met).alias("cell"), "id", "root")
 
 
 def linked_within(ids: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
@@ -192,19 +211,27 @@ def linked_within(ids: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], th
     return links
 
 
-def _open_links(shared: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+def _open_links(shared: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """Links ``a, b`` between neighbours that do not share a root yet."""
-    cells = saved_table(_cells(shared, nodes), "cells")
-    sets = _shingle_sets(cells.select("id"), texts, words)
+    sizes = shared.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
+    # The one pair of a region of two was compared when one of them was the centre.
+    sizes = saved_table(sizes.where("lo < hi and n > 2").select("bucket", "n"), "open-regions")
+    met = shared.join(sizes, "bucket")
+    sets = _shingle_sets(met.select("id"), texts, words)
+    cells = met.where(F.col("n") <= CROWD).select(F.col("bucket").alias("cell"), "id", "root")
+
+    crowded = saved_table(met.where(F.col("n") > CROWD).select("id", "root").distinct(), "crowded-classes")
+    if not crowded.isEmpty():
+        crowded = saved_table(crowded.join(sets, "id"), "crowded-sets")
+        rare = _rare_shingles(_bin_counts(crowded), threshold)("shingles")
+        members = saved_table(crowded.select("id", "root", F.explode(rare).alias("bucket")), "rare-shingles")
+        cells = cells.unionByName(_open_cells(members))
+    cells = saved_table(cells, "cells")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                cell, ids, roots = (np.asarray(batch.column(i)) for i in range(3))
-                lists = batch.column(3)
-                ends, values = np.asarray(lists.offsets), np.asarray(lists.values)
-                for i in range(len(ids)):
-                    yield cell[i], ids[i], roots[i], values[ends[i] : ends[i + 1]]
+                yield from zip(*(np.asarray(batch.column(i)) for i in range(3)), _list_rows(batch.column(3)), strict=True)
 
         for _, members in itertools.groupby(rows(), key=lambda row: row[0]):
             _, ids, roots, found = zip(*members, strict=True)
@@ -241,7 +268,7 @@ def near_duplicates(
     links = saved_table(_confirmed(pairs, texts, words, threshold), "links")
     roots = components(links).withColumnRenamed("node", "id")
     shared = shared.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    links = links.unionByName(saved_table(_open_links(saved_table(shared, "rooted-buckets"), nodes, texts, words, threshold), "links"))
+    links = links.unionByName(saved_table(_open_links(saved_table(shared, "rooted-buckets"), texts, words, threshold), "links"))
     roots = saved_table(components(links), "components")
 
     grouped = classes.join(roots, F.col("class_id") == F.col("node"), "left").select(
