@@ -91,6 +91,26 @@ def test_boosted_probability_from_margin(spark, sf001):
         assert math.isclose(r["p"], 1.0 / (1.0 + math.exp(-2.0 * r["m"])), rel_tol=1e-9)
 
 
+def test_tree_learners_get_more_partitions_for_more_values(spark, monkeypatch):
+    rows = [(f"w{i % 7} common words", float(i % 2)) for i in range(200)]
+    feats = md.featurize(spark.createDataFrame(rows, "comment_text string, label double").coalesce(2), min_docs=1)
+    seen = {}
+
+    class Learner:
+        def __init__(self, name):
+            self.name = name
+
+        def fit(self, vectors):
+            seen[self.name] = vectors.rdd.getNumPartitions()
+
+    monkeypatch.setattr(md, "classifier", Learner)
+    monkeypatch.setattr(md, "TREE_VALUES", 100, raising=False)
+    for name in md.CANDIDATES:
+        md.fit_candidate(name, feats)
+    feats.release()
+    assert seen == {"logistic": 2, "random_forest": 18, "gbt": 18}
+
+
 def test_tuning_grid_and_winner(spark, sf001):
     report = tr.tune_boosted_trees(spark, sf001).collect()
     cands = tr.tuning_candidates(spark, sf001).orderBy("grid_index").collect()
