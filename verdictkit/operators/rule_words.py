@@ -53,10 +53,11 @@ def extend_rule(
 
     words = F.explode(F.array_distinct(word_tokens("text"))).alias("word")
     inside = contained_words(saved_table(texts.select(words).distinct(), "rule-words"))
-    missed = texts.where(~F.col("caught")).select(F.sha2("text", 256).alias("id"), "toxic", "clean", words).join(inside, "word")
-    missed = saved_table(
-        missed.groupBy("id", "toxic", "clean").agg(F.array_distinct(F.flatten(F.collect_list("inside"))).alias("words")), "missed-texts",
-    )
+    # Half a digest in binary tells texts apart; it is shuffled with every word.
+    text_id = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("id")
+    missed = texts.where(~F.col("caught")).select(text_id, "toxic", "clean", words).join(inside, "word")
+    missed = missed.groupBy("id", "toxic", "clean").agg(F.array_distinct(F.flatten(F.collect_list("inside"))).alias("words"))
+    missed = saved_table(missed.drop("id"), "missed-texts")
 
     steps: list[tuple] = []
     precision = F.col("new_toxic") / (F.col("new_toxic") + F.col("new_clean"))
