@@ -107,8 +107,11 @@ def test_crowded_texts_keep_every_link_at_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWD", 8)
     template = " ".join(f"t{j}" for j in range(88))
     rows = [(i, f"{template} p{i // 2} " + " ".join(f"n{i}w{j}" for j in range(11))) for i in range(300)]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, words=1)
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(300)}
+    left = near_duplicates.drop_near_duplicates(docs, words=1)
+    assert sorted(r["doc_id"] for r in left.select("doc_id").collect()) == list(range(0, 300, 2))
 
 
 def test_packing_gives_back_every_token(docs):
