@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_connection
 from verdictkit.operators import cross_validation as cv
+from verdictkit.operators import features as ft
 from verdictkit.operators import flag_models as fm
+from verdictkit.operators import models as md
 from verdictkit.operators import significance as sg
 from verdictkit.plans import holdout as ho
 from verdictkit.plans import training as tr
@@ -71,6 +73,18 @@ def test_scores_ignore_labels_of_the_own_fold(spark, examples):
     assert before and before.keys() == after.keys() and all(math.isclose(before[i], after[i], abs_tol=1e-9) for i in before)
 
 
+def test_folds_share_the_terms_of_their_texts(examples, monkeypatch):
+    made, make = [], ft.regex_tokenizer
+    monkeypatch.setattr(ft, "regex_tokenizer", lambda *columns: made.append(columns) or make(*columns))
+    found = {r["id"]: r["prob_toxic"] for r in cv.cross_validated_scores(examples).where("fold = 3").collect()}
+    assert len(made) == 1
+    placed = examples.withColumn("fold", cv.text_fold("comment_text", 5))
+    features = md.featurize(placed.where("fold <> 3"))
+    alone = md.score(md.fit_candidate("logistic", features), placed.where("fold = 3")).collect()
+    features.release()
+    assert found.keys() == {r["id"] for r in alone} and all(math.isclose(found[r["id"]], r["prob_toxic"], abs_tol=1e-6) for r in alone)
+
+
 def test_one_label_gives_no_scores(spark, examples):
     found = cv.cross_validated_scores(examples.where("label = 0"))
     assert found.where("prob_toxic is not null or doubt is not null").count() == 0 and found.count() > 0

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from verdictkit.config import SEED
 from verdictkit.functions import unit_hash
+from verdictkit.operators import features as ft
 from verdictkit.operators import models as md
+from verdictkit.session import cut_lineage, saved_table
 
 FOLD_SALT = "fold"
 
@@ -23,16 +25,22 @@ def cross_validated_scores(examples: DataFrame, folds: int = 5, classifier: str
     The rows of a fold are scored by a model whose features and classifier were
     fitted on the other folds only.  ``doubt`` is the distance between label and
     probability.  Both are null where the other folds hold a single label.
-    ``examples`` is read several times for each fold, so pass a saved table.
+    Texts are split into terms once and terms are counted once for each fold;
+    the vocabulary of the other folds comes from the sums of their counts.
     """
-    placed = examples.select("id", "comment_text", "label", text_fold("comment_text", folds).alias("fold"))
+    placed = md.text_stages().transform(examples.withColumn("fold", text_fold("comment_text", folds)))
+    placed = cut_lineage(placed.select("id", "comment_text", "label", "fold", "filtered"))
+    counts = saved_table(ft.term_document_stats(placed, "fold"), "fold-term-stats")
     held = {(r["fold"], r["label"]) for r in placed.select("fold", "label").distinct().collect()}
 
     def scored(fold: int) -> DataFrame:
         own, others = placed.where(F.col("fold") == fold), placed.where(F.col("fold") != fold)
         if {label for f, label in held if f != fold} != {0.0, 1.0}:
-            return own.withColumn("prob_toxic", F.lit(None).cast("double"))
-        features = md.featurize(others)
+            return own.drop("filtered").withColumn("prob_toxic", F.lit(None).cast("double"))
+        stats = counts.where(F.col("fold") != fold).groupBy("term").agg(
+            F.sum("doc_freq").alias("doc_freq"), F.sum("total_count").alias("total_count"),
+        )
+        features = md.feature_set(md.fit_weights(others, ft.top_terms(stats)), others)
         try:
             model = md.fit_candidate(classifier, features)
         finally:
