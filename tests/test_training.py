@@ -128,6 +128,21 @@ def test_tuning_grid_and_winner(spark, sf001):
         chosen[0]["max_depth"], chosen[0]["max_iter"], chosen[0]["step_size"])
 
 
+def test_grid_points_that_differ_in_rounds_share_a_training(spark, sf001, monkeypatch):
+    examples = tr.labelled_examples(spark, sf001, with_validation=True)
+    rounds, fit = [], md.fit_candidate
+    monkeypatch.setattr(md, "fit_candidate", lambda *args, **params: rounds.append(params["maxIter"]) or fit(*args, **params))
+    found = md.tune_boosted_trees(examples, md.param_grid([2], [3, 6], [0.1])).candidates.collect()
+    assert len(rounds) == 2 and rounds[0] == 6  # the second one is the winner on all training rows
+    train = examples.where("split = 'train'")
+    features = md.featurize(train.where("part = 'inner_train'"))
+    for point in found:
+        alone = fit("gbt", features, maxDepth=2, maxIter=point["max_iter"], stepSize=0.1)
+        expected = md.evaluate({"gbt": alone}, train.where("part = 'validation'")).first()["auc"]
+        assert math.isclose(point["auc"], expected, rel_tol=1e-9)
+    features.release()
+
+
 def test_model_verdicts_batch_laws(spark, sf001):
     out = tr.model_verdicts_batch(spark, sf001)
     assert out.count() == rl.event_valid(spark, sf001).count()
