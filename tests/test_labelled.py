@@ -117,3 +117,18 @@ def test_keyword_label_quality_hand_cases(spark):
     assert out["free money"] == {"keyword": "free money", "comments": 0, "toxic": 0,
                                  "precision": 0.0, "recall": 0.0, "sole_comments": 0,
                                  "sole_toxic": 0}
+
+
+def test_term_counts_split_each_text_once(spark):
+    examples = spark.range(3).select("id", F.concat("id", F.lit(" good film")).alias("comment_text"))
+    counts = ft.term_counts(ft.filtered_terms(examples), spark.createDataFrame([("film",)], "term string"))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_term_counts_of_rows_without_terms_ids_or_with_repeated_ids(spark):
+    docs = spark.createDataFrame(
+        [("a", ["x", "y", "x"]), ("a", ["x", None]), ("b", []), ("c", None), ("d", ["z"]), (None, ["y"])],
+        "id string, filtered array<string>",
+    )
+    vocab = spark.createDataFrame([("x",), ("y",), (None,)], "term string")
+    assert {tuple(r) for r in ft.term_counts(docs, vocab).collect()} == {("a", "x", 3), ("a", "y", 1), (None, "y", 1)}

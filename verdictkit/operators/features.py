term_counts: split each training comment once when counting terms

Symptom: term_counts used 1768 JVM CPU seconds per GB, most of it in the stage that counts terms per comment.
Evidence: explode made Spark first filter out comments without terms, and that filter split every text twice more; the counting stage took 18 s of CPU, the stage that builds the vocabulary from the same texts 11 s.
Fix: explode_outer needs no such filter; comments without terms give a null term, which the join with the vocabulary drops.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 454 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6032 -> 1784 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1135 -> 498 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -103,8 +103,13 @@ def top_terms(stats: DataFrame, min_docs: int = 5, size: int = 100_000) -> DataF
 
 
 def term_counts(docs: DataFrame, vocab: DataFrame, key: str = "id") -> DataFrame:
-    """Occurrences of each vocabulary term per key, summed over rows sharing the key."""
-    exploded = docs.select(key, F.explode("filtered").alias("term"))
+    """Occurrences of each vocabulary term per key, summed over rows sharing the key.
+
+    ``explode`` would make Spark filter out rows without terms first, for which it
+    splits each text twice more.  ``explode_outer`` gives such rows a null term,
+    which the join drops.
+    """
+    exploded = docs.select(key, F.explode_outer("filtered").alias("term"))
     in_vocab = exploded.join(vocab.select("term"), "term", "left_semi")
     return in_vocab.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
