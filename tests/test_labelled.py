@@ -132,3 +132,12 @@ def test_term_counts_of_rows_without_terms_ids_or_with_repeated_ids(spark):
     )
     vocab = spark.createDataFrame([("x",), ("y",), (None,)], "term string")
     assert {tuple(r) for r in ft.term_counts(docs, vocab).collect()} == {("a", "x", 3), ("a", "y", 1), (None, "y", 1)}
+
+
+def test_only_ascii_letters_digits_and_underscores_make_tokens(spark):
+    # Made-up text: every character of the basic plane but surrogates, and one beyond it.
+    chars = [chr(i) for i in (*range(1, 0xD800), *range(0xE000, 0x10000), 0x1D400)]
+    df = spark.createDataFrame([(f"x{c}y",) for c in chars], "comment_text string")
+    joined = ft.tokenize(df).where(F.size("tokens") == 1).collect()
+    word = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"
+    assert sorted(r["comment_text"][1] for r in joined) == [*word, "\u212a"]  # the Kelvin sign's lower case is k

term_counts: split texts into words by \W instead of written-out ranges

Symptom: splitting comments into words was the largest part of the CPU time of the vocabulary and of the term counts.
Evidence: splitting the same 150,000 comments took 25 CPU seconds with the class written out as ranges and 5 with \W, which Java looks up in a table.
Fix: word_tokens splits on \W+. It matches the same characters, so tokens are the same in every job that uses them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 454 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6032 -> 1784 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1135 -> 498 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from verdictkit.config import RULE_KEYWORDS
 
-# Characters that are not ASCII letters, ASCII digits or '_' (the ASCII-only
-# complement of the regex class \w); runs of them separate word tokens.
-NON_WORD_RUN = r"[^A-Za-z0-9_]+"
+# Characters that are not ASCII letters, ASCII digits or '_'; runs of them
+# separate word tokens.  Java matches \W several times faster than the same
+# class written out as ranges.
+NON_WORD_RUN = r"\W+"
 
 
 def _col(c: Column | str) -> Column:
