@@ -70,6 +70,21 @@ def test_fingerprints_and_edits(docs, texts):
     assert plain > len(ids)
 
 
+def test_fingerprints_of_short_texts(monkeypatch):
+    # Made-up texts of one and of four shingles: most bins copy one only after many attempts.
+    for text in ("hello", "one two three four five six seven eight"):
+        hashes = shingles(word_hashes(_bytes(text), fold_case=True), 5)
+        full = {int(h) >> 55: int(h) for h in sorted(hashes, reverse=True)}
+        filled, first = dict(full), 0
+        while len(filled) < 512:
+            for probes in fingerprints._probes(first, 512).tolist():
+                filled |= {b: full[p] for b, p in enumerate(probes) if p in full and b not in filled}
+            first += 64
+        assert fingerprints.bin_minima(hashes).tolist() == [filled[b] for b in range(512)]
+    monkeypatch.setattr(fingerprints, "_probes", None)  # further texts need no more probes
+    assert len(fingerprints.fingerprint(_bytes("bye"))) == 512
+
+
 def _counts(text):
     words = WORD.findall(text)
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))

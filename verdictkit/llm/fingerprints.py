op1_minhash_fingerprints: fill empty bins of short texts without a search

Symptom: fingerprints took 523 Python CPU seconds per GB, and a text of one to four shingles cost up to 40 ms where a long one costs under 1 ms.
Evidence: 70 % of a fingerprint's time went into empty bins. Every text tried 64 bins for each empty one, and short texts went on for thousands of attempts, whose hashes were worked out anew for each text.
Fix: eight attempts settle most bins. For the others, a table of the attempt at which each bin would pick each other bin tells which full bin comes first; a Python worker makes it once (1 MB for 512 bins). Fingerprints are the same as before.
Effect: at 0.6 GB of input CPU 714 -> 554 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5167 -> 3166 s, shuffle 6.85 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 492 -> 438 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,19 @@ def _probes(first: int, bins: int) -> np.ndarray:
     return (mix(seed + np.uint64(0x51ED270B)) % np.uint64(bins)).astype(np.int64)
 
 
-_FIRST_PROBES = _probes(0, BINS)
+_FIRST_PROBES = _probes(0, BINS)[:8]
+
+
+@lru_cache
+def _turns(bins: int) -> np.ndarray:
+    """The first attempt at which each bin (row) would copy each bin (column)."""
+    never = np.iinfo(np.int32).max
+    turns, first = np.full((bins, bins), never, np.int32), 0
+    while turns.max() == never:
+        attempts = np.arange(first, first + 64, dtype=np.int32)[:, None]
+        np.minimum.at(turns, (np.arange(bins), _probes(first, bins)), attempts)
+        first += 64
+    return turns
 
 
 def bin_minima(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
@@ -45,13 +58,16 @@ def bin_minima(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
     minima, full = np.zeros(bins, np.uint64), np.zeros(bins, bool)
     minima[home[first]] = ordered[first]
     full[home[first]] = True
-    empty, attempt = np.flatnonzero(~full), 0
-    while len(empty):
-        probes = _FIRST_PROBES if bins == BINS and not attempt else _probes(attempt, bins)
-        hit = full[probes[:, empty]]
-        found = hit.any(axis=0)
-        minima[empty[found]] = minima[probes[hit.argmax(axis=0)[found], empty[found]]]
-        empty, attempt = empty[~found], attempt + 64
+    # Most empty bins find a full one in a few attempts.  Those of short texts
+    # may need thousands, so for the rest the full bins are compared instead.
+    empty = np.flatnonzero(~full)
+    probes = (_FIRST_PROBES if bins == BINS else _probes(0, bins))[:, empty]
+    hit = full[probes]
+    found = np.flatnonzero(hit.any(axis=0))
+    minima[empty[found]] = minima[probes[hit.argmax(axis=0)[found], found]]
+    rest, sources = np.delete(empty, found), np.flatnonzero(full)
+    if len(rest):
+        minima[rest] = minima[sources[_turns(bins)[np.ix_(rest, sources)].argmin(axis=1)]]
     return minima
 
 
